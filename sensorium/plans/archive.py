@@ -77,13 +77,15 @@ def migrate_legacy(spark: SparkSession, legacy: DataFrame, base: str) -> DataFra
     return table.read()
 
 
-def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> None:
+def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> int:
     """Append decoded log records to a date-partitioned archive, each (topic, partition, offset) once.
 
-    Records already in the archive are skipped, so a replayed batch adds nothing.
-    Only the archive's partitions of the batch's event dates are read for that
-    check.  A folder written by a streaming file sink is refused: its readers
-    follow the sink's `_spark_metadata` log and would never see a batch append.
+    Records already in the archive are skipped, so a replayed batch adds nothing;
+    only the archive's partitions of the batch's event dates are read for that
+    check.  Nothing is written when no new record is left.  Returns the number of
+    rows written.  A folder written by a streaming file sink is refused: its
+    readers follow the sink's `_spark_metadata` log and would never see a batch
+    append.
     """
     if path_exists(spark, f"{path}/_spark_metadata"):
         raise ValueError(f"{path} is owned by a streaming writer; append through its stream instead")
@@ -94,7 +96,14 @@ def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> Non
         dates = rows.select("event_date").distinct()
         existing = existing.join(F.broadcast(dates), existing["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
         rows = rows.join(existing.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    rows.write.mode("append").partitionBy("event_date").parquet(path)
+    rows = rows.persist()
+    try:
+        n = rows.count()
+        if n:
+            rows.write.mode("append").partitionBy("event_date").parquet(path)
+        return n
+    finally:
+        rows.unpersist()
 
 
 def read_archive(spark: SparkSession, path: str, since=None) -> DataFrame:
