@@ -70,13 +70,13 @@ def utc_text(ts, offset_seconds: int = 0) -> Column:
     secs = ((us - F.pmod(us, F.lit(MICROS_PER_SECOND))) / MICROS_PER_SECOND).cast("long")
     day_secs = F.pmod(secs, F.lit(SECONDS_PER_DAY))
     days = ((secs - day_secs) / SECONDS_PER_DAY).cast("int")
-    return F.format_string(
+    return F.when(us.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(days).cast("string"),
         (day_secs / 3600).cast("int"),
         F.pmod((day_secs / 60).cast("int"), F.lit(60)),
         F.pmod(day_secs, F.lit(60)).cast("int"),
-    )
+    ))
 
 
 def parse_instant(value) -> Column:

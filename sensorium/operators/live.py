@@ -167,6 +167,8 @@ def trailing_history(series: DataFrame, start, n: int = 14, every: int = 10, buc
     into the next one so that a bucketed window sees the whole trailing frame.
     """
     span = (n - 1) * every
+    # A bucket must be at least as long as the frame, so one carried copy suffices.
+    bucket_seconds = max(bucket_seconds, span)
     b = series.withColumn("_bucket", tm.floor_to("tick", bucket_seconds))
     carried = b.where(
         F.unix_micros(F.col("tick")) >= F.unix_micros(F.col("_bucket")) + F.lit((bucket_seconds - span) * 1_000_000)

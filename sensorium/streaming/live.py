@@ -127,7 +127,8 @@ def update_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         for row in pdf.itertuples(index=False):
             old = members.get(row.id)
             if old is None or row.seq > old[0]:
-                members[row.id] = (int(row.seq), bool(row.present), int(row.ts_us), row.temperature, row.humidity)
+                ts_us = None if pd.isna(row.ts_us) else int(row.ts_us)
+                members[row.id] = (int(row.seq), bool(row.present), ts_us, row.temperature, row.humidity)
     ids = sorted(members)
     state.update(
         (
