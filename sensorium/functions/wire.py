@@ -145,16 +145,19 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
         .when(~(F.col("_temp_ok") & F.col("_hum_ok")), F.lit("bad_number"))
         .when(~F.col("_ts_ok"), F.lit("bad_timestamp"))
     )
-    ok = F.col("reason").isNull()
-    out = staged.withColumn("reason", reason).withColumn(
-        "reading",
-        F.struct(
-            F.when(ok, F.col("_s_id")).alias("id"),
-            F.when(ok, F.col("_temperature")).alias("temperature"),
-            F.when(ok, F.col("_humidity")).alias("humidity"),
-            F.when(ok, F.col("_timestamp")).alias("timestamp"),
-            (_col(key).cast("string").try_cast("bigint") if key else F.lit(None).cast("bigint")).alias("sensor_id"),
-        ),
+    ok = reason.isNull()
+    reading = F.struct(
+        F.when(ok, F.col("_s_id")).alias("id"),
+        F.when(ok, F.col("_temperature")).alias("temperature"),
+        F.when(ok, F.col("_humidity")).alias("humidity"),
+        F.when(ok, F.col("_timestamp")).alias("timestamp"),
+        (_col(key).cast("string").try_cast("bigint") if key else F.lit(None).cast("bigint")).alias("sensor_id"),
+    )
+    # The decoded columns come out of a one-row generator.  Filters on `reason`
+    # then stay above it, and the parsed payload is not inlined into every
+    # consumer, so each payload is parsed exactly once.
+    out = staged.select(
+        "*", F.inline(F.array(F.struct(reason.alias("reason"), reading.alias("reading"))))
     )
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 

@@ -67,20 +67,23 @@ def filter_since_job(spark: SparkSession, data_dir: str, cutoff="2026-06-20 12:0
 def latest_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest temperature and humidity, by (timestamp, id), in the keyed tables."""
     current = ops.current_rows(_archive(spark, data_dir)).where(F.col("timestamp").isNotNull())
-    parts = []
-    for m in schemas.METRICS:
-        best = current.agg(
-            F.max(F.when(F.col(m).isNotNull(), ops.newest_struct(F.col("timestamp"), F.col("id"), F.col(m).alias("v")))).alias("r")
-        )
-        parts.append(
-            best.select(
-                F.lit(m).alias("metric"),
-                F.col("r.tb").alias("id"),
-                F.col("r.ts").alias("timestamp"),
-                F.col("r.v").alias("value"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    best = current.agg(
+        *[
+            F.max(
+                F.when(F.col(m).isNotNull(), ops.newest_struct(F.col("timestamp"), F.col("id"), F.col(m).alias("v")))
+            ).alias(m)
+            for m in schemas.METRICS
+        ]
+    )
+    pairs = best.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("r")) for m in schemas.METRICS])).alias("p")
+    )
+    return pairs.select(
+        F.col("p.metric").alias("metric"),
+        F.col("p.r.tb").alias("id"),
+        F.col("p.r.ts").alias("timestamp"),
+        F.col("p.r.v").alias("value"),
+    )
 
 
 def live_snapshot_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:30") -> DataFrame:
@@ -127,25 +130,9 @@ def hold_last_job(spark: SparkSession, data_dir: str, start="2026-06-15 00:00:00
 
 def sensor_hold_last_job(spark: SparkSession, data_dir: str, start="2026-06-15 12:00:00",
                          end="2026-06-15 13:00:00") -> DataFrame:
-    current = ops.current_rows(_archive(spark, data_dir)).where(F.col("sensor_id").isNotNull())
-    held = live.hold_last(spark, current.where(F.col("timestamp").isNotNull()), start, end, 60, by=["sensor_id"])
-    sensors = current.select("sensor_id").distinct()
-    # Sensors whose rows all lack a time still get a row per tick, with the defaults.
-    missing = sensors.join(held.select("sensor_id").distinct(), "sensor_id", "left_anti")
-    return held.unionByName(
-        missing.select(
-            "sensor_id",
-            F.explode(
-                F.sequence(
-                    live.ts_literal(live.first_tick_seconds(start, 60)),
-                    live.ts_literal(live.epoch_seconds(end) // 60 * 60),
-                    F.expr("INTERVAL 60 SECONDS"),
-                )
-            ).alias("tick"),
-            F.lit(schemas.TEMPERATURE_DEFAULT).alias("temperature"),
-            F.lit(schemas.HUMIDITY_DEFAULT).alias("humidity"),
-        )
-    )
+    """Per sensor and minute tick, each metric's newest current reading at or before the tick."""
+    current = ops.current_rows(_archive(spark, data_dir))
+    return live.hold_last(spark, current, start, end, 60, by=["sensor_id"])
 
 
 def gauge_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,23 +137,37 @@ def hold_last(spark: SparkSession, current: DataFrame, start, end, every: int =
     """Sample and hold: at each tick, per metric, the newest current row at or before it.
 
     Rows before `start` are folded into the first tick, so the held value entering
-    the period is part of the same running max.
+    the period is part of the same running max.  With `by`, there is one row per
+    tick for every non-null key of `current`, also for keys whose rows all lack a
+    time (they hold the defaults).  The per-tick maxima are the only thing the
+    rest of the plan reads, so they are checkpointed once (a table of at most
+    keys x ticks rows) instead of re-reading the readings in every branch.
     """
     by = list(by)
     first = first_tick_seconds(start, every)
-    rows = current.where(F.col("timestamp") <= ts_literal(epoch_seconds(end)))
+    last = epoch_seconds(end) // every * every
+    rows = current
     for k in by:
         rows = rows.where(F.col(k).isNotNull())
-    per_tick = _assign_ticks(rows, every, first, reset_each_minute=False).groupBy(*by, "tick").agg(*_metric_structs())
-    grid = tick_grid(spark, start, end, every)
+    ts = F.col("timestamp")
+    in_range = ts.isNotNull() & (ts <= ts_literal(epoch_seconds(end)))
+    tick = F.when(in_range, F.greatest(tm.ceil_to(ts, every), ts_literal(first)))
+    per_tick = (
+        rows.withColumn("tick", tick)
+        .where(F.col("tick").isNotNull() | F.lit(bool(by)))
+        .groupBy(*by, "tick")
+        .agg(*_metric_structs())
+        .checkpoint(eager=True)
+    )
     if by:
-        keys = current.where(F.col(by[0]).isNotNull()).select(*by).distinct()
-        lo_s, hi_s = first, epoch_seconds(end) // every * every
+        keys = per_tick.select(*by).distinct()
         grid = keys.select(
             *by,
-            F.explode(F.sequence(ts_literal(lo_s), ts_literal(hi_s), F.expr(f"INTERVAL {every} SECONDS"))).alias("tick"),
+            F.explode(F.sequence(ts_literal(first), ts_literal(last), F.expr(f"INTERVAL {every} SECONDS"))).alias("tick"),
         )
-    joined = grid.join(per_tick, [*by, "tick"], "left")
+    else:
+        grid = tick_grid(spark, start, end, every)
+    joined = grid.join(per_tick.where(F.col("tick").isNotNull()), [*by, "tick"], "left")
     held = _running_max_by_bucket(joined, by, [f"_{m}" for m in schemas.METRICS], bucket_seconds)
     out = held.select(*by, "tick", *[F.col(f"_{m}.v").alias(m) for m in schemas.METRICS])
     return _with_defaults(out)
@@ -169,6 +183,8 @@ def trailing_history(series: DataFrame, start, n: int = 14, every: int = 10, buc
     span = (n - 1) * every
     # A bucket must be at least as long as the frame, so one carried copy suffices.
     bucket_seconds = max(bucket_seconds, span)
+    # The series (one row per tick) feeds two branches; checkpoint it once.
+    series = series.checkpoint(eager=True)
     b = series.withColumn("_bucket", tm.floor_to("tick", bucket_seconds))
     carried = b.where(
         F.unix_micros(F.col("tick")) >= F.unix_micros(F.col("_bucket")) + F.lit((bucket_seconds - span) * 1_000_000)

@@ -289,10 +289,12 @@ def sensor_gaps(readings: DataFrame, threshold_seconds: int = 300, bucket_second
         .distinct()
     )
     inner_w = Window.partitionBy("sensor_id", "_bucket").orderBy("timestamp")
-    inner = rows.select(
-        "sensor_id", F.lag("timestamp").over(inner_w).alias("gap_start"), F.col("timestamp").alias("gap_end")
-    ).where(F.col("gap_start").isNotNull())
-    spans = rows.groupBy("sensor_id", "_bucket").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    framed = rows.select("sensor_id", "_bucket", "timestamp", F.lag("timestamp").over(inner_w).alias("_prev"))
+    inner = framed.where(F.col("_prev").isNotNull()).select(
+        "sensor_id", F.col("_prev").alias("gap_start"), F.col("timestamp").alias("gap_end")
+    )
+    # Bucket spans come from the same windowed rows, so the bucket shuffle is shared.
+    spans = framed.groupBy("sensor_id", "_bucket").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     outer_w = Window.partitionBy("sensor_id").orderBy("_bucket")
     outer = spans.select(
         "sensor_id", F.lag("last").over(outer_w).alias("gap_start"), F.col("first").alias("gap_end")

@@ -9,10 +9,12 @@ is kept by two chained streams, each exactly once through its checkpoint:
    arrivals ever touched.  Each trigger emits the ids that changed; for each of
    their groups a membership event is appended to an events folder, marking the
    id present in the group of its newest arrival and absent from the others.
-2. **Minute groups.**  `applyInPandasWithState` keyed by (sensor, minute) keeps
-   the group's members and, for every group touched by a trigger, emits the
-   newest (timestamp, id) value of each metric, or a removal when no member is
-   left.  The emitted rows are upserted into a keyed table.
+2. **Minute groups.**  A streaming aggregation keyed by (sensor, minute) keeps
+   the group's membership events.  For every group touched by a trigger, array
+   functions pick each id's newest event and, among the ids present, the newest
+   (timestamp, id) value of each metric; a group with no member left is emitted
+   as a removal.  The emitted rows are upserted into a keyed table.  Everything
+   runs in the JVM; the state of a group is its own events only.
 
 No watermark is set, so no reading is dropped for lateness.  Readings without a
 time or on second :00 never show, but their arrival still replaces older ones.
@@ -20,15 +22,9 @@ time or on second :00 never show, but their arrival still replaces older ones.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorium.functions import time as tm
 from sensorium.plans.storage import KeyedTable, path_exists
@@ -57,23 +53,8 @@ GROUP_OUT = T.StructType(
     ]
 )
 
-GROUP_STATE = T.StructType(
-    [
-        T.StructField("ids", T.ArrayType(T.StringType())),
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("present", T.ArrayType(T.BooleanType())),
-        T.StructField("ts_us", T.ArrayType(T.LongType())),
-        T.StructField("temperature", T.ArrayType(T.DoubleType())),
-        T.StructField("humidity", T.ArrayType(T.DoubleType())),
-    ]
-)
-
 VIEW_ROW = T.StructType(GROUP_OUT.fields + [T.StructField("version", T.LongType())])
 
-# The group-state function runs in Python workers; ship this module's code with the
-# task so that workers do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def current_row_changes(archive_stream: DataFrame) -> DataFrame:
     """Per reading id: its newest arrival and every (sensor, minute) group of its arrivals."""
@@ -104,57 +85,32 @@ def membership_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def _newest(members: dict, metric: str):
-    best = None
-    for mid, (seq, present, ts_us, t, h) in members.items():
-        v = t if metric == "temperature" else h
-        if not present or v is None or pd.isna(v):
-            continue
-        k = (ts_us, mid)
-        if best is None or k > best[0]:
-            best = (k, float(v))
-    return None if best is None else best[1]
-
-
-def update_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply membership events to one (sensor, minute) group and emit its values."""
-    members: dict[str, tuple] = {}
-    if state.exists:
-        ids, seqs, present, ts_us, temps, hums = state.get
-        for i, mid in enumerate(ids):
-            members[mid] = (seqs[i], present[i], ts_us[i], temps[i], hums[i])
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            old = members.get(row.id)
-            if old is None or row.seq > old[0]:
-                ts_us = None if pd.isna(row.ts_us) else int(row.ts_us)
-                members[row.id] = (int(row.seq), bool(row.present), ts_us, row.temperature, row.humidity)
-    ids = sorted(members)
-    state.update(
-        (
-            ids,
-            [members[i][0] for i in ids],
-            [members[i][1] for i in ids],
-            [members[i][2] for i in ids],
-            [None if pd.isna(members[i][3]) else float(members[i][3]) for i in ids],
-            [None if pd.isna(members[i][4]) else float(members[i][4]) for i in ids],
-        )
+def group_values(events: DataFrame) -> DataFrame:
+    """Per (sensor, minute): each metric's newest visible value and whether any member is visible."""
+    collected = events.groupBy("sensor_id", "minute_us").agg(
+        F.collect_list(F.struct("id", "seq", "present", "ts_us", "temperature", "humidity")).alias("_events")
+    )
+    by_id_newest_first = F.array_sort(
+        "_events",
+        lambda a, b: F.when(a.id < b.id, -1)
+        .when(a.id > b.id, 1)
+        .when(a.seq > b.seq, -1)
+        .when(a.seq < b.seq, 1)
+        .otherwise(0),
     )
-    sensor_id, minute_us = key
-    yield pd.DataFrame(
-        {
-            "sensor_id": [sensor_id],
-            "minute_us": [minute_us],
-            "temperature": [_newest(members, "temperature")],
-            "humidity": [_newest(members, "humidity")],
-            "present": [any(m[1] for m in members.values())],
-        }
+    staged = collected.select("sensor_id", "minute_us", by_id_newest_first.alias("_sorted"))
+    newest = F.filter(
+        "_sorted", lambda e, i: F.when(i == 0, F.lit(True)).otherwise(F.col("_sorted")[i - 1].id != e.id)
     )
+    members = F.filter(newest, lambda e: e.present)
 
+    def value(metric: str):
+        candidates = F.filter(members, lambda e: e[metric].isNotNull())
+        best = F.array_max(F.transform(candidates, lambda e: F.struct(e.ts_us.alias("ts"), e.id.alias("id"), e[metric].alias("v"))))
+        return best.v.alias(metric)
 
-def minute_groups(events_stream: DataFrame) -> DataFrame:
-    return events_stream.groupBy("sensor_id", "minute_us").applyInPandasWithState(
-        update_group, GROUP_OUT, GROUP_STATE, "update", GroupStateTimeout.NoTimeout
+    return staged.select(
+        "sensor_id", "minute_us", value("temperature"), value("humidity"), (F.size(members) > 0).alias("present")
     )
 
 
@@ -185,7 +141,7 @@ class LiveMinuteView:
             self.table.upsert(batch.withColumn("version", F.lit(batch_id).cast("long")))
 
         return (
-            minute_groups(events)
+            group_values(events)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.base}/_checkpoint_groups")
             .foreachBatch(write)
