@@ -42,6 +42,8 @@ JOBS = {
     "sensor_averages": sensor.sensor_averages_job,
     "daily_averages": sensor.daily_averages_job,
     "minute_summary": sensor.minute_summary_job,
+    "sensor_hourly": sensor.sensor_hourly_job,
+    "stale_sensors": sensor.stale_sensors_job,
     "replay_dedup": messages.replay_dedup_job,
     "unwrap_value": messages.unwrap_value_job,
     "decode_readings": messages.decode_readings_job,

@@ -14,6 +14,10 @@ from sensorium.plans.storage import work_dir
 from sensorium.sources.tables import archive_scan, read_table, table_path
 
 
+# Columns the live views need from a current row besides id and seq.
+METRIC_COLUMNS = ["timestamp", "temperature", "humidity"]
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_archive")
 
@@ -66,7 +70,7 @@ def filter_since_job(spark: SparkSession, data_dir: str, cutoff="2026-06-20 12:0
 
 def latest_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest temperature and humidity, by (timestamp, id), in the keyed tables."""
-    current = ops.current_rows(_archive(spark, data_dir)).where(F.col("timestamp").isNotNull())
+    current = ops.current_rows(_archive(spark, data_dir), METRIC_COLUMNS).where(F.col("timestamp").isNotNull())
     best = current.agg(
         *[
             F.max(
@@ -124,14 +128,14 @@ def trailing_history_job(spark: SparkSession, data_dir: str, start="2026-06-15 0
 
 def hold_last_job(spark: SparkSession, data_dir: str, start="2026-06-15 00:00:00",
                   end="2026-06-16 00:00:00") -> DataFrame:
-    current = ops.current_rows(_archive(spark, data_dir)).where(F.col("timestamp").isNotNull())
+    current = ops.current_rows(_archive(spark, data_dir), METRIC_COLUMNS).where(F.col("timestamp").isNotNull())
     return live.hold_last(spark, current, start, end, 10)
 
 
 def sensor_hold_last_job(spark: SparkSession, data_dir: str, start="2026-06-15 12:00:00",
                          end="2026-06-15 13:00:00") -> DataFrame:
     """Per sensor and minute tick, each metric's newest current reading at or before the tick."""
-    current = ops.current_rows(_archive(spark, data_dir))
+    current = ops.current_rows(_archive(spark, data_dir), ["sensor_id", *METRIC_COLUMNS])
     return live.hold_last(spark, current, start, end, 60, by=["sensor_id"])
 
 
@@ -159,6 +163,17 @@ def daily_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_averages(_archive(spark, data_dir))
 
 
+def sensor_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC hour: readings, means and extremes (between minute and daily views)."""
+    return ops.hourly_rollup(_archive(spark, data_dir))
+
+
+def stale_sensors_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:00",
+                      threshold_seconds: int = 3600) -> DataFrame:
+    """Sensors silent for more than `threshold_seconds` at `as_of`."""
+    return ops.stale_sensors(_archive(spark, data_dir), live.ts_literal(live.epoch_seconds(as_of)), threshold_seconds)
+
+
 def minute_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.minute_summary(_archive(spark, data_dir))
 

@@ -28,8 +28,14 @@ def arrivals(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["seq"])
 
 
-def current_rows(readings: DataFrame) -> DataFrame:
-    """One row per reading id: its arrival with the greatest `seq`, all columns unchanged."""
+def current_rows(readings: DataFrame, columns=None) -> DataFrame:
+    """One row per reading id: its arrival with the greatest `seq`.
+
+    `columns` (besides `id` and `seq`) limits what is carried through the shuffle;
+    by default every column is kept unchanged.
+    """
+    if columns is not None:
+        readings = readings.select("id", "seq", *[c for c in columns if c not in ("id", "seq")])
     return newest_per_key(readings, "id", "seq")
 
 
@@ -139,6 +145,37 @@ def daily_averages(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rollup(readings: DataFrame) -> DataFrame:
+    """Per sensor and UTC hour of event time: count, mean, minimum and maximum of both metrics."""
+    rows = arrivals(readings).where(F.col("timestamp").isNotNull()).withColumn("hour", tm.utc_hour("timestamp"))
+    return rows.groupBy("sensor_id", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temperature").alias("temperature_avg"),
+        F.min("temperature").alias("temperature_min"),
+        F.max("temperature").alias("temperature_max"),
+        F.avg("humidity").alias("humidity_avg"),
+        F.min("humidity").alias("humidity_min"),
+        F.max("humidity").alias("humidity_max"),
+    )
+
+
+def stale_sensors(readings: DataFrame, as_of, threshold_seconds: int = 3600) -> DataFrame:
+    """Sensors whose newest current reading at or before `as_of` is older than the threshold.
+
+    `last_seen` is null for a sensor with no timed reading by then; such a sensor
+    is stale too.  `silent_seconds` is as_of minus last_seen in whole seconds.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp")
+    rows = current_rows(readings, ["sensor_id", "timestamp"]).where(F.col("sensor_id").isNotNull())
+    seen = rows.groupBy("sensor_id").agg(
+        F.max(F.when(F.col("timestamp") <= as_of_col, F.col("timestamp"))).alias("last_seen")
+    )
+    silent = tm.whole_seconds_between(as_of_col, F.col("last_seen"))
+    out = seen.select("sensor_id", "last_seen", silent.alias("silent_seconds"))
+    apart = F.unix_micros(as_of_col) - F.unix_micros(F.col("last_seen"))
+    return out.where(F.col("last_seen").isNull() | (apart > F.lit(threshold_seconds * 1_000_000)))
+
+
 def band_counts(readings: DataFrame) -> DataFrame:
     """Arrivals per sensor, metric and gauge zone (null bands left out)."""
     rows = arrivals(readings).select(
@@ -240,7 +277,9 @@ def latest_metric_values(rows: DataFrame, by=()) -> DataFrame:
 
 def sensor_latest(readings: DataFrame) -> DataFrame:
     """Each sensor's newest current reading by (timestamp, id), nulls kept."""
-    rows = current_rows(readings).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+    rows = current_rows(readings, ["sensor_id", "timestamp", "temperature", "humidity"]).where(
+        F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
     best = rows.groupBy("sensor_id").agg(
         F.max(newest_struct(F.col("timestamp"), F.col("id"), F.col("temperature"), F.col("humidity"))).alias("_r")
     )
@@ -255,7 +294,9 @@ def sensor_latest(readings: DataFrame) -> DataFrame:
 
 def minute_summary(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC minute of current rows: count, newest values, and maxima."""
-    rows = current_rows(readings).where(F.col("timestamp").isNotNull())
+    rows = current_rows(readings, ["sensor_id", "timestamp", "temperature", "humidity"]).where(
+        F.col("timestamp").isNotNull()
+    )
     out = rows.groupBy("sensor_id", tm.utc_minute("timestamp").alias("minute")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.max(newest_struct(F.col("timestamp"), F.col("id"), F.col("temperature"), F.col("humidity"))).alias("_r"),
@@ -282,7 +323,7 @@ def sensor_gaps(readings: DataFrame, threshold_seconds: int = 300, bucket_second
     from a window over the small per-bucket first/last table.
     """
     rows = (
-        current_rows(readings)
+        current_rows(readings, ["sensor_id", "timestamp"])
         .where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("sensor_id", "timestamp")
         .withColumn("_bucket", tm.floor_to("timestamp", bucket_seconds))
