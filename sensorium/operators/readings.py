@@ -65,6 +65,12 @@ def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int
     )
 
 
+def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Replace null metric values by the gauge defaults (temperature 20, humidity 80)."""
+    defaults = schemas.METRIC_DEFAULTS if defaults is None else defaults
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items() if c in df.columns})
+
+
 def project_metric(readings: DataFrame, metric: str) -> DataFrame:
     """The series of one metric: `(id, timestamp, value, seq)`, one row per arrival."""
     return arrivals(readings).select("id", "timestamp", F.col(metric).alias("value"), "seq")
