@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from sensorium import schemas
 from sensorium.functions.time import utc_day
-from sensorium.operators.readings import arrivals, conform_legacy
-from sensorium.plans.storage import VersionedTable, path_exists
+from sensorium.operators.readings import conform_legacy
+from sensorium.plans.storage import VersionedTable, date_layout, path_exists, timestamp_micros
 
 ARCHIVE_WITH_DATE = T.StructType(schemas.ARCHIVE.fields + [T.StructField("event_date", T.DateType())])
 
@@ -55,7 +55,8 @@ def compact_archive(spark: SparkSession, readings: DataFrame, base: str) -> Data
     Returns the new version read back.
     """
     table = VersionedTable(spark, base, ARCHIVE_WITH_DATE)
-    table.write(with_event_date(arrivals(readings)), partition_by=("event_date",))
+    rows = date_layout(with_event_date(readings), key=("seq",), drop_copies=True)
+    table.write(rows, partition_by=("event_date",))
     return table.read()
 
 
@@ -65,7 +66,7 @@ def migrate_legacy(spark: SparkSession, legacy: DataFrame, base: str) -> DataFra
     Replays wrote identical copies under the same id, so copies collapse by id.
     The original system had one implicit sensor, so `sensor_id` is null.
     """
-    rows = conform_legacy(legacy.dropDuplicates(["id"])).select(
+    rows = conform_legacy(legacy).select(
         "id",
         F.lit(None).cast("long").alias("sensor_id"),
         "temperature",
@@ -73,11 +74,11 @@ def migrate_legacy(spark: SparkSession, legacy: DataFrame, base: str) -> DataFra
         "timestamp",
     )
     table = VersionedTable(spark, base, MIGRATED)
-    table.write(with_event_date(rows), partition_by=("event_date",))
+    table.write(date_layout(with_event_date(rows), key=("id",), drop_copies=True), partition_by=("event_date",))
     return table.read()
 
 
-def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> int:
+def append_to_archive(spark: SparkSession, records: DataFrame, path: str, files_per_date: int = 2) -> int:
     """Append decoded log records to a date-partitioned archive, each (topic, partition, offset) once.
 
     Records already in the archive are skipped, so a replayed batch adds nothing;
@@ -100,7 +101,9 @@ def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> int
     try:
         n = rows.count()
         if n:
-            rows.write.mode("append").partitionBy("event_date").parquet(path)
+            laid_out = date_layout(rows, key=("topic", "partition", "offset"), files_per_date=files_per_date)
+            with timestamp_micros(spark):
+                laid_out.write.mode("append").partitionBy("event_date").parquet(path)
         return n
     finally:
         rows.unpersist()

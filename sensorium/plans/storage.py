@@ -18,6 +18,7 @@ import logging
 import tempfile
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,41 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+@contextmanager
+def timestamp_micros(spark: SparkSession):
+    """Write Parquet timestamps as TIMESTAMP_MICROS (with min/max statistics) instead of INT96.
+
+    Row-group statistics on the time column let time filters skip data.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def date_layout(df: DataFrame, key=("seq",), date_col: str = "event_date", sort_col: str = "timestamp",
+                files_per_date: int = 8, drop_copies: bool = False) -> DataFrame:
+    """Cluster rows for a write partitioned by `date_col`, optionally dropping copies on the way.
+
+    Rows go to tasks by (date, a hash of `key` modulo `files_per_date`), so a busy
+    day is written by several tasks and each task writes few files; the hash is
+    deterministic, so a retried task writes the same rows.  With `drop_copies`,
+    rows equal in `key` (which must then be identical) are kept once; that
+    de-duplication reuses the same shuffle.  Rows are sorted by `sort_col` inside
+    each file, which keeps row-group time ranges narrow.  Choose `files_per_date`
+    as a day's bytes over the wanted file size.
+    """
+    key = list(key)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(files_per_date))
+    out = df.withColumn("_bucket", bucket).repartition(F.col(date_col), F.col("_bucket"))
+    if drop_copies:
+        out = out.dropDuplicates([date_col, "_bucket", *key])
+    return out.drop("_bucket").sortWithinPartitions(date_col, sort_col)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` if it has at most `max_rows` rows, else `df` for a shuffle join.
 
@@ -88,7 +124,8 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        with timestamp_micros(self.spark):
+            writer.parquet(path)
         return path
 
     def current_version(self) -> str | None:
@@ -126,7 +163,8 @@ class KeyedTable:
         self.schema = schema
 
     def upsert(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        with timestamp_micros(self.spark):
+            rows.write.mode("append").parquet(self.path)
 
     def log(self) -> DataFrame:
         reader = self.spark.read
