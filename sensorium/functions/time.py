@@ -59,11 +59,6 @@ def whole_seconds_between(later, earlier) -> Column:
     return ((diff - F.pmod(diff, step)) / step).cast("long")
 
 
-def second_of_minute(ts) -> Column:
-    us = epoch_micros(ts)
-    return F.pmod(F.floor(us / MICROS_PER_SECOND), F.lit(60))
-
-
 def utc_text(ts, offset_seconds: int = 0) -> Column:
     """`yyyy-MM-dd HH:mm:ss` text of the wall time at a fixed UTC offset, sub-seconds truncated."""
     us = epoch_micros(ts) + F.lit(offset_seconds * MICROS_PER_SECOND)
@@ -77,8 +72,3 @@ def utc_text(ts, offset_seconds: int = 0) -> Column:
         F.pmod((day_secs / 60).cast("int"), F.lit(60)),
         F.pmod(day_secs, F.lit(60)).cast("int"),
     ))
-
-
-def parse_instant(value) -> Column:
-    """Parse an ISO-like `yyyy-MM-dd HH:mm:ss` text given in UTC; null when unparseable."""
-    return F.try_to_timestamp(F.concat(_col(value), F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium import schemas
-from sensorium.functions import time as tm
 from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
 from sensorium.plans import archive, keyed

@@ -16,8 +16,10 @@ from sensorium.operators import messages as ops
 from sensorium.operators import readings as reading_ops
 from sensorium.plans import archive, keyed
 from sensorium.plans.storage import VersionedTable
-from sensorium.sources.tables import read_table, stream_folder
+from sensorium.sources.tables import read_table, stream_folder, stream_table
 from sensorium.streaming import ingest
+from sensorium.streaming.runner import run_available
+from sensorium.streaming.scan import console_preview
 
 
 def test_versioned_table_reads_newest_complete_version(spark, tmp_path):
@@ -162,3 +164,8 @@ def test_temperature_quantiles_rank_rule(spark, odd):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[sensor][field]]
             assert any(abs(rank - target) <= slack for rank in ranks), (sensor, field)
+
+
+def test_console_preview_runs_over_a_stream(spark, sf001, tmp_path):
+    stream = stream_table(spark, sf001, "reading_archive")
+    run_available(console_preview(stream, 10, str(tmp_path / "ck")))
