@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.operators.readings import latest_metric_values, newest_struct
+from sensorium.plans.storage import checkpointed
 
 
 def epoch_seconds(value) -> int:
@@ -157,8 +158,8 @@ def hold_last(spark: SparkSession, current: DataFrame, start, end, every: int =
         .where(F.col("tick").isNotNull() | F.lit(bool(by)))
         .groupBy(*by, "tick")
         .agg(*_metric_structs())
-        .checkpoint(eager=True)
     )
+    per_tick = checkpointed(per_tick)
     if by:
         keys = per_tick.select(*by).distinct()
         grid = keys.select(
@@ -184,7 +185,7 @@ def trailing_history(series: DataFrame, start, n: int = 14, every: int = 10, buc
     # A bucket must be at least as long as the frame, so one carried copy suffices.
     bucket_seconds = max(bucket_seconds, span)
     # The series (one row per tick) feeds two branches; checkpoint it once.
-    series = series.checkpoint(eager=True)
+    series = checkpointed(series)
     b = series.withColumn("_bucket", tm.floor_to("tick", bucket_seconds))
     carried = b.where(
         F.unix_micros(F.col("tick")) >= F.unix_micros(F.col("_bucket")) + F.lit((bucket_seconds - span) * 1_000_000)

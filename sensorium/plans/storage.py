@@ -42,6 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and saved in the checkpoint folder, with its lineage cut.
+
+    Used for small intermediate tables that several branches of a plan read, so
+    the data behind them is scanned once and a lost executor does not force
+    recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job `name`, under the checkpoint folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
