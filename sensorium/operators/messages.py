@@ -59,8 +59,16 @@ def reject_malformed(messages: DataFrame) -> DataFrame:
 
 
 def reject_summary(messages: DataFrame) -> DataFrame:
-    """Per UTC day of the broker time and reason: rejected records and all records that day."""
-    records = decode_all(replay_dedup(messages)).withColumn("day", tm.utc_day("timestamp"))
+    """Per UTC day of the broker time and reason: rejected records and all records that day.
+
+    Copies of a record are identical, so payloads are decoded where they are read
+    and only (record, day, reason) crosses the shuffle that drops the copies.
+    """
+    records = (
+        decode_all(messages)
+        .select(*RECORD_KEY, tm.utc_day("timestamp").alias("day"), "reason")
+        .dropDuplicates(RECORD_KEY)
+    )
     per_day = records.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
     totals = F.sum("n").over(Window.partitionBy("day"))
     return (
