@@ -76,3 +76,25 @@ def test_live_snapshot_does_not_shuffle_the_archive(spark, sf001):
     plan = plan_of(JOBS["live_snapshot"](spark, sf001))
     assert "BroadcastExchange" in plan
     assert "SortAggregate(key=[id" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["sensor_averages", "daily_averages", "band_counts", "late_readings", "temperature_quantiles",
+             "sensor_hourly", "approx_daily_sensors", "vehicle_latest", "traffic_daily"],
+)
+def test_group_keys_are_combined_before_their_shuffle(spark, sf001, name):
+    """A key holding a large share of rows is reduced inside each task before it is exchanged.
+
+    Exchanges on `seq` or `id` (dropping copies, resolving reading ids) are on
+    evenly spread keys and are not checked.
+    """
+    lines = plan_of(JOBS[name](spark, sf001)).splitlines()
+    checked = 0
+    for i, line in enumerate(lines):
+        m = re.search(r"Exchange hashpartitioning\((\w+)#", line)
+        if not m or m.group(1) in ("seq", "id"):
+            continue
+        checked += 1
+        below = "\n".join(lines[i + 1:i + 3])
+        assert "Aggregate" in below, line
+    assert checked
