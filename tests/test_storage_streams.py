@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder as rd
+import python_decoder as rd
 from sensorium import schemas
 from sensorium.jobs import messages as message_jobs
 from sensorium.jobs import sensor as sensor_jobs
@@ -75,7 +75,7 @@ def test_archive_reads_back_by_date(spark, sf001, tmp_path):
     assert got == expected > 0
 
 
-def test_archive_append_job_matches_reference_decoder(spark, odd):
+def test_archive_append_job_matches_python_decoder(spark, odd):
     log = read_table(spark, odd, "sensor_messages").dropDuplicates(["topic", "partition", "offset"]).collect()
     expected = 0
     for r in log:

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder as rd
+import python_decoder as rd
 from sensorium import schemas
 from sensorium.functions import wire
 from sensorium.jobs import messages as message_jobs
@@ -84,7 +84,7 @@ def test_missing_none_keeps_nulls(spark):
     assert row.temperature is None and row.humidity == 81.0
 
 
-def _check_against_reference(spark, data_dir):
+def _check_against_python_decoder(spark, data_dir):
     log = read_table(spark, data_dir, "sensor_messages")
     bad = []
     for r in ops.decode_all(log).select("value", "reason", "reading").collect():
@@ -98,12 +98,12 @@ def _check_against_reference(spark, data_dir):
     assert not bad, bad[:5]
 
 
-def test_decoder_equals_reference_decoder(spark, sf001):
-    _check_against_reference(spark, sf001)
+def test_decoder_equals_python_decoder(spark, sf001):
+    _check_against_python_decoder(spark, sf001)
 
 
-def test_decoder_equals_reference_decoder_on_odd_rows(spark, odd):
-    _check_against_reference(spark, odd)
+def test_decoder_equals_python_decoder_on_odd_rows(spark, odd):
+    _check_against_python_decoder(spark, odd)
 
 
 def test_accepted_and_rejected_hold_each_row_once(spark, odd):
@@ -123,7 +123,7 @@ def test_unwrap_value_replaces_invalid_utf8(spark, odd):
     assert sorted((tuple(r) for r in got), key=repr) == expected
 
 
-def test_reject_summary_matches_reference_decoder(spark, odd):
+def test_reject_summary_matches_python_decoder(spark, odd):
     log = read_table(spark, odd, "sensor_messages").dropDuplicates(["topic", "partition", "offset"]).collect()
     totals, rejected = {}, {}
     for r in log:
@@ -137,7 +137,7 @@ def test_reject_summary_matches_reference_decoder(spark, odd):
     assert got == expected
 
 
-def test_parse_wire_timestamp_matches_reference(spark, odd):
+def test_parse_wire_timestamp_matches_python_decoder(spark, odd):
     rows = message_jobs.parse_wire_timestamp_job(spark, odd).collect()
     assert rows
     for r in rows:
