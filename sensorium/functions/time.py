@@ -7,6 +7,8 @@ instead and give the same answer in every session.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value) -> Column:
+    """A timestamp literal for a UTC instant given as Column, datetime or ISO text.
+
+    Naive datetimes and text without an offset are read as UTC, never in the
+    session time zone.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
+
+
 def epoch_micros(ts) -> Column:
     return F.unix_micros(_col(ts))
 

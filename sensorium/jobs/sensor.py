@@ -63,7 +63,7 @@ def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_since_job(spark: SparkSession, data_dir: str, cutoff="2026-06-20 12:00:00") -> DataFrame:
     """Current temperature rows with a time strictly after `cutoff` (resolved before filtering)."""
     t = live.epoch_seconds(cutoff)
-    rows = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(t), F.lit("9999-12-31 23:59:59"))
+    rows = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(t), "9999-12-31 23:59:59")
     return rows.select("id", "timestamp", F.col("temperature").alias("value"))
 
 

@@ -49,7 +49,7 @@ def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int
     semi-joined map-side, so the archive itself is never shuffled.
     """
     ts = F.col("timestamp")
-    in_window = readings.where((ts > F.lit(after).cast("timestamp")) & (ts <= F.lit(until).cast("timestamp")))
+    in_window = readings.where((ts > tm.instant(after)) & (ts <= tm.instant(until)))
     ids = bounded_broadcast(in_window.select("id").distinct(), max_broadcast_rows)
     newest = (
         readings.select("id", "seq")
@@ -171,7 +171,7 @@ def stale_sensors(readings: DataFrame, as_of, threshold_seconds: int = 3600) ->
     `last_seen` is null for a sensor with no timed reading by then; such a sensor
     is stale too.  `silent_seconds` is as_of minus last_seen in whole seconds.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = tm.instant(as_of)
     rows = current_rows(readings, ["sensor_id", "timestamp"]).where(F.col("sensor_id").isNotNull())
     seen = rows.groupBy("sensor_id").agg(
         F.max(F.when(F.col("timestamp") <= as_of_col, F.col("timestamp"))).alias("last_seen")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorium import schemas
-from sensorium.functions.time import utc_day
+from sensorium.functions.time import instant, utc_day
 from sensorium.operators.readings import conform_legacy
 from sensorium.plans.storage import VersionedTable, date_layout, path_exists, timestamp_micros
 
@@ -113,5 +113,5 @@ def read_archive(spark: SparkSession, path: str, since=None) -> DataFrame:
     """Read a date-partitioned log archive, optionally only rows on or after `since`'s UTC date."""
     df = spark.read.schema(LOG_ARCHIVE).parquet(path)
     if since is not None:
-        df = df.where(F.col("event_date") >= utc_day(F.lit(since).cast("timestamp")))
+        df = df.where(F.col("event_date") >= utc_day(instant(since)))
     return df

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorium import schemas
-from sensorium.functions.time import utc_day
+from sensorium.functions.time import instant, utc_day
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,7 +49,7 @@ def archive_scan(spark: SparkSession, path: str, since=None) -> DataFrame:
     df = spark.read.schema(schemas.ARCHIVE).parquet(path) if path.endswith(".parquet") else spark.read.parquet(path)
     if since is None:
         return df
-    since_col = F.lit(since).cast("timestamp")
+    since_col = instant(since)
     cond = F.col("timestamp") >= since_col
     if "event_date" in df.columns:
         cond = cond & (F.col("event_date") >= utc_day(since_col))

@@ -97,7 +97,7 @@ def test_later_write_replaces_older_time(spark, tmp_path):
     temp = {r.id: r for r in tables["temperature"].read().collect()}
     assert len(temp) == 7 and temp["c"].value == 29.0
     both = readings(spark, SEVEN + REWRITE)
-    after = ops.current_in_window(both, live.ts_literal(live.epoch_seconds(at(12, 0, 0))), F.lit("9999-12-31 00:00:00"))
+    after = ops.current_in_window(both, at(12, 0, 0), "9999-12-31 00:00:00")
     assert "c" not in {r.id for r in after.collect()}
     assert tuple(ops.global_average(both).first()) == ("0", 25.5, 85.5)
 

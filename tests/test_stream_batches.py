@@ -71,3 +71,19 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize(
+    "name", ["archive_scan", "daily_averages", "live_snapshot", "format_wire_timestamp", "traffic_window",
+             "late_readings", "snapshot_series", "reject_summary", "stale_sensors"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = compare.spark_rows(JOBS[name](spark, odd_dir))
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        denver = compare.spark_rows(JOBS[name](spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == denver
