@@ -86,9 +86,7 @@ def test_archive_append_job_matches_python_decoder(spark, odd):
 
 def _outputs_as_sets(spark, paths):
     out = ingest.read_outputs(spark, paths)
-    return {
-        k: sorted(map(repr, df.drop("batch_id").collect())) for k, df in out.items() if k != "audit"
-    }
+    return {k: sorted(map(repr, df.collect())) for k, df in out.items() if k != "audit"}
 
 
 def test_ingest_stream_equals_batch_decode(spark, odd):
