@@ -40,13 +40,18 @@ def stream_folder(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def archive_scan(spark: SparkSession, path: str, since=None) -> DataFrame:
-    """Read a reading archive, optionally only readings at or after `since`.
+def archive_scan(spark: SparkSession, path: str, since=None, schema: T.StructType | None = None) -> DataFrame:
+    """Read a reading archive, optionally only readings at or after `since` (UTC).
 
-    `since` is pushed to the Parquet scan.  When the archive is partitioned by
-    `event_date`, the matching date bound prunes whole partitions too.
+    `path` is a Parquet file or a folder; `schema` declares its columns (for a
+    single file the reading-archive schema is the default).  `since` is pushed to
+    the Parquet scan.  When the archive is partitioned by `event_date`, the
+    matching date bound prunes whole partitions too.
     """
-    df = spark.read.schema(schemas.ARCHIVE).parquet(path) if path.endswith(".parquet") else spark.read.parquet(path)
+    if schema is None and path.endswith(".parquet"):
+        schema = schemas.ARCHIVE
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
     if since is None:
         return df
     since_col = instant(since)
