@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorium import schemas
-from sensorium.operators.readings import arrivals
 from sensorium.plans.storage import KeyedTable, VersionedTable
 
 METRIC_ROW = T.StructType(
@@ -38,11 +37,14 @@ def metric_tables(spark: SparkSession, base: str) -> dict[str, KeyedTable]:
 
 
 def upsert_metrics(spark: SparkSession, readings: DataFrame, base: str) -> dict[str, KeyedTable]:
-    """Write each arrival's `(id, timestamp, value, seq)` into the temperature and humidity tables."""
+    """Write each arrival's `(id, timestamp, value, seq)` into the temperature and humidity tables.
+
+    Replayed copies (equal `seq`) are written as they come: resolution on read
+    keeps one row per id anyway, so dropping them first would only add a shuffle.
+    """
     tables = metric_tables(spark, base)
-    rows = arrivals(readings)
     for metric, table in tables.items():
-        table.upsert(rows.select("id", "timestamp", F.col(metric).alias("value"), "seq"))
+        table.upsert(readings.select("id", "timestamp", F.col(metric).alias("value"), "seq"))
     return tables
 
 
