@@ -68,9 +68,9 @@ def traffic_pivot(positions: DataFrame, routes=schemas.KNOWN_ROUTES, types=schem
     counts = known.groupBy("route_id").agg(
         *[F.count(F.when(F.col("vehicle_type") == t, 1)).alias(_type_column(t)) for t in types]
     )
-    route_list = spark.createDataFrame([(r, i) for i, r in enumerate(routes)], "route_id string, _order int")
+    route_list = spark.createDataFrame([(r,) for r in routes], "route_id string")
     # `counts` has at most one row per listed route, so its broadcast is bounded by the list.
-    out = route_list.join(F.broadcast(counts), "route_id", "left").orderBy("_order")
+    out = route_list.join(F.broadcast(counts), "route_id", "left")
     return out.select("route_id", *[F.coalesce(F.col(_type_column(t)), F.lit(0)).cast("long").alias(_type_column(t)) for t in types])
 
 
