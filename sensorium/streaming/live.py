@@ -9,12 +9,15 @@ is kept by two chained streams, each exactly once through its checkpoint:
    arrivals ever touched.  Each trigger emits the ids that changed; for each of
    their groups a membership event is appended to an events folder, marking the
    id present in the group of its newest arrival and absent from the others.
-2. **Minute groups.**  A streaming aggregation keyed by (sensor, minute) keeps
-   the group's membership events.  For every group touched by a trigger, array
-   functions pick each id's newest event and, among the ids present, the newest
-   (timestamp, id) value of each metric; a group with no member left is emitted
-   as a removal.  The emitted rows are upserted into a keyed table.  Everything
-   runs in the JVM; the state of a group is its own events only.
+2. **Minute groups.**  A streaming aggregation keyed by (sensor, minute, a hash
+   bucket of the reading id) keeps the membership events of that slice of the
+   group.  An id always falls in the same bucket, so for every slice touched by
+   a trigger, array functions pick each id's newest event and, among the ids
+   present, the newest (timestamp, id) value of each metric.  The slices are
+   upserted into a keyed table, and the view takes the newest value over a
+   minute's slices with an ordinary (partial/final) aggregate.  The buckets keep
+   the state of a busy sensor's minute spread over many keys; everything runs in
+   the JVM.
 
 No watermark is set, so no reading is dropped for lateness.  Readings without a
 time or on second :00 never show, but their arrival still replaces older ones.
@@ -43,12 +46,17 @@ EVENTS = T.StructType(
     ]
 )
 
+NEWEST = T.StructType(
+    [T.StructField("ts", T.LongType()), T.StructField("id", T.StringType()), T.StructField("v", T.DoubleType())]
+)
+
 GROUP_OUT = T.StructType(
     [
         T.StructField("sensor_id", T.LongType()),
         T.StructField("minute_us", T.LongType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("humidity", T.DoubleType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("temperature", NEWEST),
+        T.StructField("humidity", NEWEST),
         T.StructField("present", T.BooleanType()),
     ]
 )
@@ -85,9 +93,11 @@ def membership_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def group_values(events: DataFrame) -> DataFrame:
-    """Per (sensor, minute): each metric's newest visible value and whether any member is visible."""
-    collected = events.groupBy("sensor_id", "minute_us").agg(
+def group_values(events: DataFrame, buckets: int = 16) -> DataFrame:
+    """Per (sensor, minute, id bucket): each metric's newest visible (timestamp, id, value) and
+    whether any member is visible."""
+    keyed = events.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    collected = keyed.groupBy("sensor_id", "minute_us", "bucket").agg(
         F.collect_list(F.struct("id", "seq", "present", "ts_us", "temperature", "humidity")).alias("_events")
     )
     by_id_newest_first = F.array_sort(
@@ -98,7 +108,7 @@ def group_values(events: DataFrame) -> DataFrame:
         .when(a.seq < b.seq, 1)
         .otherwise(0),
     )
-    staged = collected.select("sensor_id", "minute_us", by_id_newest_first.alias("_sorted"))
+    staged = collected.select("sensor_id", "minute_us", "bucket", by_id_newest_first.alias("_sorted"))
     newest = F.filter(
         "_sorted", lambda e, i: F.when(i == 0, F.lit(True)).otherwise(F.col("_sorted")[i - 1].id != e.id)
     )
@@ -107,21 +117,25 @@ def group_values(events: DataFrame) -> DataFrame:
     def value(metric: str):
         candidates = F.filter(members, lambda e: e[metric].isNotNull())
         best = F.array_max(F.transform(candidates, lambda e: F.struct(e.ts_us.alias("ts"), e.id.alias("id"), e[metric].alias("v"))))
-        return best.v.alias(metric)
+        return best.alias(metric)
 
     return staged.select(
-        "sensor_id", "minute_us", value("temperature"), value("humidity"), (F.size(members) > 0).alias("present")
+        "sensor_id", "minute_us", "bucket", value("temperature"), value("humidity"),
+        (F.size(members) > 0).alias("present"),
     )
 
 
 class LiveMinuteView:
     """Folders and streams of the streaming live view."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, buckets: int = 16):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.buckets = buckets
         self.events = f"{self.base}/events"
-        self.table = KeyedTable(spark, f"{self.base}/minutes", ("sensor_id", "minute_us"), "version", VIEW_ROW)
+        self.table = KeyedTable(
+            spark, f"{self.base}/minutes", ("sensor_id", "minute_us", "bucket"), "version", VIEW_ROW
+        )
 
     def changes_writer(self, archive_stream: DataFrame):
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +155,7 @@ class LiveMinuteView:
             self.table.upsert(batch.withColumn("version", F.lit(batch_id).cast("long")))
 
         return (
-            group_values(events)
+            group_values(events, self.buckets)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.base}/_checkpoint_groups")
             .foreachBatch(write)
@@ -158,7 +172,13 @@ class LiveMinuteView:
             return self.spark.createDataFrame(
                 [], "sensor_id bigint, minute timestamp, temperature double, humidity double"
             )
-        rows = self.table.read().where(F.col("present"))
-        return rows.select(
-            "sensor_id", F.timestamp_micros("minute_us").alias("minute"), "temperature", "humidity"
+        slices = self.table.read().where(F.col("present"))
+        minutes = slices.groupBy("sensor_id", "minute_us").agg(
+            F.max("temperature").alias("temperature"), F.max("humidity").alias("humidity")
+        )
+        return minutes.select(
+            "sensor_id",
+            F.timestamp_micros("minute_us").alias("minute"),
+            F.col("temperature.v").alias("temperature"),
+            F.col("humidity.v").alias("humidity"),
         )
