@@ -216,15 +216,12 @@ def late_readings(readings: DataFrame) -> DataFrame:
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Reading ids with two or more arrivals, their seq range and whether the values changed.
 
-    Copies are dropped within the same aggregation: the rows are first grouped by
-    `(id, seq)` on data already hash-partitioned by `id`, so one shuffle serves both steps.
+    Copies are dropped by grouping on (id, seq), then arrivals are grouped by id.
+    Both steps aggregate map-side first, so an id written very many times is
+    combined inside each task instead of landing whole in one.
     """
     values = F.struct("sensor_id", "temperature", "humidity", "timestamp")
-    per_arrival = (
-        readings.repartition("id")
-        .groupBy("id", "seq")
-        .agg(F.first(values).alias("v"))
-    )
+    per_arrival = readings.groupBy("id", "seq").agg(F.first(values).alias("v"))
     return (
         per_arrival.groupBy("id")
         .agg(

@@ -93,7 +93,7 @@ def timestamp_micros(spark: SparkSession):
 
 
 def date_layout(df: DataFrame, key=("seq",), date_col: str = "event_date", sort_col: str = "timestamp",
-                files_per_date: int = 8, drop_copies: bool = False) -> DataFrame:
+                files_per_date: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Cluster rows for a write partitioned by `date_col`, optionally dropping copies on the way.
 
     Rows go to tasks by (date, a hash of `key` modulo `files_per_date`), so a busy
@@ -101,10 +101,15 @@ def date_layout(df: DataFrame, key=("seq",), date_col: str = "event_date", sort_
     deterministic, so a retried task writes the same rows.  With `drop_copies`,
     rows equal in `key` (which must then be identical) are kept once; that
     de-duplication reuses the same shuffle.  Rows are sorted by `sort_col` inside
-    each file, which keeps row-group time ranges narrow.  Choose `files_per_date`
-    as a day's bytes over the wanted file size.
+    each file, which keeps row-group time ranges narrow.  `files_per_date`
+    defaults to the session's shuffle partition count, so even a date that holds
+    a large share of all rows is spread over every task; adaptive execution then
+    merges small partitions.
     """
     key = list(key)
+    if files_per_date is None:
+        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        files_per_date = int(setting) if str(setting).isdigit() else 200
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(files_per_date))
     out = df.withColumn("_bucket", bucket).repartition(F.col(date_col), F.col("_bucket"))
     if drop_copies:
