@@ -91,11 +91,16 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
         }
     )
     m = F.col("_members")
-    types = {k: _member_type(m, k) for k in schemas.PAYLOAD_KEYS}
-    texts = {k: F.variant_get(m.getItem(k), "$", "string") for k in schemas.PAYLOAD_KEYS}
-    typed = parsed.withColumns(
-        {f"_t_{k}": types[k] for k in schemas.PAYLOAD_KEYS}
-        | {f"_s_{k}": texts[k] for k in schemas.PAYLOAD_KEYS}
+    types = parsed.withColumns({f"_t_{k}": _member_type(m, k) for k in schemas.PAYLOAD_KEYS})
+    # Member text is needed for the id, and for other members only when they are
+    # JSON strings; numbers are read as numbers.
+    texts = {
+        k: F.variant_get(m.getItem(k), "$", "string") if k == "id"
+        else F.when(F.col(f"_t_{k}") == "STRING", F.variant_get(m.getItem(k), "$", "string"))
+        for k in schemas.PAYLOAD_KEYS
+    }
+    typed = types.withColumns(
+        {f"_s_{k}": texts[k] for k in schemas.PAYLOAD_KEYS}
         | {"_keys_ok": F.size(F.array_except(F.map_keys(m), F.array(*map(F.lit, schemas.PAYLOAD_KEYS)))) == 0}
     )
 
