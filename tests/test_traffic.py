@@ -117,3 +117,22 @@ def test_approx_route_vehicles_within_five_percent(spark, sf01):
     )
     joined = approx.join(exact, ["route_id", "hour"], "full").collect()
     assert joined and all(abs(r.vehicles - r.exact) <= 0.05 * r.exact for r in joined)
+
+
+def test_traffic_feed_items_are_json_documents_of_their_kind(spark, four):
+    import json
+
+    pois = spark.createDataFrame([("p", "Centre", 53.36, -6.263, 1.0)], schemas.POI_SITES)
+    rows = ops.traffic_feed(four, pois, at(12, 1, 0), 120).collect()
+    fields = {
+        "heatmap": {"lat_cell", "lon_cell", "latitude", "longitude", "total_count"},
+        "total": {"route_id", "vehicle_type", "total_count"},
+        "window": {"window_start", "window_end", "route_id", "vehicle_type", "total_count"},
+        "poi": {"poi_id", "vehicle_id", "route_id", "vehicle_type", "timestamp", "distance_km"},
+    }
+    kinds = {}
+    for r in rows:
+        doc = json.loads(r.payload)
+        assert set(doc) == fields[r.kind]
+        kinds[r.kind] = kinds.get(r.kind, 0) + 1
+    assert kinds == {"heatmap": 3, "total": 3, "window": 3, "poi": 3}

@@ -172,3 +172,12 @@ def test_format_then_parse_returns_the_instant(spark):
                     wire.format_wire_time("ts").alias("text")).collect()
     assert [r.back for r in out] == [r.ts for r in out]
     assert out[0].text == "2024-07-01 05:00:10"
+
+
+def test_published_messages_are_keyed_by_sensor_digits(spark, odd):
+    readings = read_table(spark, odd, "reading_archive")
+    rows = sensor_jobs.reading_messages(readings).join(readings.dropDuplicates(["seq"]), "seq").collect()
+    assert rows and all(r.topic == "sensor-data" for r in rows)
+    for r in rows:
+        expected = None if r.sensor_id is None else str(r.sensor_id).encode("ascii")
+        assert (None if r.key is None else bytes(r.key)) == expected
