@@ -114,4 +114,5 @@ def read_archive(spark: SparkSession, path: str, since=None) -> DataFrame:
     df = spark.read.schema(LOG_ARCHIVE).parquet(path)
     if since is not None:
         df = df.where(F.col("event_date") >= utc_day(instant(since)))
-    return df
+    # A partition column is read back last; keep the declared column order.
+    return df.select(*[f.name for f in LOG_ARCHIVE.fields])

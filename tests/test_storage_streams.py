@@ -18,6 +18,7 @@ from sensorium.plans import archive, keyed
 from sensorium.plans.storage import VersionedTable
 from sensorium.sources.tables import read_table, stream_folder, stream_table
 from sensorium.streaming import ingest
+from sensorium.streaming.archive import run_archive_stream
 from sensorium.streaming.runner import run_available
 from sensorium.streaming.scan import console_preview
 
@@ -167,3 +168,23 @@ def test_temperature_quantiles_rank_rule(spark, odd):
 def test_console_preview_runs_over_a_stream(spark, sf001, tmp_path):
     stream = stream_table(spark, sf001, "reading_archive")
     run_available(console_preview(stream, 10, str(tmp_path / "ck")))
+
+
+def test_archive_stream_equals_batch_append_and_owns_its_folder(spark, odd, tmp_path):
+    folder = str(tmp_path / "log")
+    log = read_table(spark, odd, "sensor_messages")
+    for part in range(2):
+        log.where(F.pmod(F.col("partition"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(folder)
+    sink = str(tmp_path / "streamed")
+    streamed = run_archive_stream(
+        spark, stream_folder(spark, folder, schemas.ENVELOPE, 1), sink, str(tmp_path / "ck"), copies_within=None
+    )
+    batch = message_jobs.archive_append_job(spark, odd)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    with pytest.raises(ValueError):
+        archive.append_to_archive(spark, ops.accepted_records(log), sink)
+
+
+def test_archive_append_columns_in_declared_order(spark, sf001):
+    cols = message_jobs.archive_append_job(spark, sf001).columns
+    assert cols == ["id", "sensor_id", "temperature", "humidity", "timestamp", "event_date", "topic", "partition", "offset"]
