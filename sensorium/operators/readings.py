@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions.bands import gauge_band
-from sensorium.plans.storage import BROADCAST_ROW_LIMIT, bounded_broadcast, newest_per_key
+from sensorium.plans.storage import BROADCAST_ROW_LIMIT, has_at_most, newest_per_key
 
 
 def arrivals(readings: DataFrame) -> DataFrame:
@@ -44,16 +44,20 @@ def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int
 
     Keys are resolved before the time filter, so a replaced row never comes back:
     a row in the window is kept only if no later arrival of its id exists anywhere
-    in the archive.  The window's ids are collected first; when they are few (a
-    checked count), they are broadcast and the archive's `(id, seq)` columns are
-    semi-joined map-side, so the archive itself is never shuffled.
+    in the archive.  When a bounded count shows the window's ids are few, they are
+    broadcast and the archive's `(id, seq)` columns are semi-joined map-side, so
+    the archive itself is never shuffled.  Otherwise every id is resolved in one
+    shuffle and the window is filtered afterwards.
     """
     ts = F.col("timestamp")
-    in_window = readings.where((ts > tm.instant(after)) & (ts <= tm.instant(until)))
-    ids = bounded_broadcast(in_window.select("id").distinct(), max_broadcast_rows)
+    window = (ts > tm.instant(after)) & (ts <= tm.instant(until))
+    in_window = readings.where(window)
+    ids = in_window.select("id").distinct()
+    if not has_at_most(ids, max_broadcast_rows):
+        return current_rows(readings).where(window)
     newest = (
         readings.select("id", "seq")
-        .join(ids, "id", "left_semi")
+        .join(F.broadcast(ids), "id", "left_semi")
         .groupBy("id")
         .agg(F.max("seq").alias("_newest_seq"))
     )

@@ -117,6 +117,11 @@ def date_layout(df: DataFrame, key=("seq",), date_col: str = "event_date", sort_
     return out.drop("_bucket").sortWithinPartitions(date_col, sort_col)
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether `df` has at most `max_rows` rows; reads at most `max_rows + 1` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` if it has at most `max_rows` rows, else `df` for a shuffle join.
 

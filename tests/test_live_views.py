@@ -125,3 +125,11 @@ def test_sensor_gaps_across_buckets_equal_one_bucket(spark, sf001):
     a = sorted(map(tuple, ops.sensor_gaps(df, 300, bucket_seconds=600).collect()))
     b = sorted(map(tuple, ops.sensor_gaps(df, 300, bucket_seconds=10**8).collect()))
     assert a == b and a
+
+
+def test_window_resolution_without_broadcast_gives_same_rows(spark, odd):
+    df = read_table(spark, odd, "reading_archive")
+    a = ops.current_in_window(df, "2026-06-10 00:00:00", "2026-06-12 00:00:00")
+    b = ops.current_in_window(df, "2026-06-10 00:00:00", "2026-06-12 00:00:00", max_broadcast_rows=0)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    assert a.count() > 0
