@@ -4,11 +4,12 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
 `threshold`, so their distance is at most `reach = 1 - threshold`.  The join works
 on regions around pivots and never compares documents of unrelated regions:
 
-1. Equal sets collapse into one node, so copies cost nothing further on.
-2. Around single shingles, linked documents must meet: of `n` shingles in one
-   common order, the first `n - ceil(threshold * n) + 1` of both share one.  The
-   order puts very frequent shingles last.  Each such meeting place takes its
-   smallest node as pivot; a document on a boundary belongs to several pivots.
+1. A set is a node, named by its hash, so copies cost nothing further on.
+2. Linked sets must meet at single shingles: of their first shingles in one common
+   order, a tenth more than `reach` of each set, they share a known least number.
+   The order puts very frequent shingles last.  Each such meeting place takes its
+   smallest node as pivot, and a document on a boundary belongs to several pivots.
+   Documents with too few meeting places link with nothing and drop out.
 3. Within a pivot's region, distances to a few more pivots split it into Voronoi
    cells.  By the triangle inequality a document can only link into a cell whose
    pivot is within the cell's radius plus `reach`.  Cells are joined the same way
@@ -26,7 +27,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm.graph import components
@@ -34,6 +36,8 @@ from sensorium.llm.tables import staged
 from sensorium.llm.text import shingle_sets, text_batches, texts_of
 
 THRESHOLD = Fraction(4, 5)
+# Part of a set's shingles that it shows beyond those needed to meet a linked set once.
+SPARE = Fraction(1, 32)
 
 # At most this many shingles are put last in the common order (8 MB of hashes).
 MAX_FREQUENT = 1 << 20
@@ -78,42 +82,39 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return found["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
-def _meeting_places(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The first shingles of a set in the common order, enough to meet every linked set."""
+def _meeting_places(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of a set in the common order, those that are rare and those that are frequent."""
     n = len(shingles)
-    wanted = n - -(-threshold.numerator * n // threshold.denominator) + 1
+    wanted = n - -(-threshold.numerator * n // threshold.denominator) + 1 + int(n * SPARE)
     if not n or not len(frequent):
-        return shingles[:wanted]
+        return shingles[:wanted], shingles[:0]
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
     often = frequent[at] == shingles
-    rare = shingles[~often]
-    if len(rare) >= wanted:
-        return rare[:wanted]
-    return np.concatenate((rare, shingles[often][np.argsort(order[at[often]])]))[:wanted]
+    rare = shingles[~often][:wanted]
+    return rare, shingles[often][np.argsort(order[at[often]])][: wanted - len(rare)]
 
 
-def shingled(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
-    """Per document: `doc_id, n_shingles, set_key` (equal for equal sets) and its `places`."""
-    often = frequent_shingles(docs)
-    by_hash = np.argsort(often)
-    shared = docs.sparkSession.sparkContext.broadcast((often[by_hash], by_hash))
+def _node(shingles: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
+
+def shingled(docs: DataFrame, frequent: Broadcast, threshold: Fraction = THRESHOLD) -> DataFrame:
+    """Per row: `doc_id, n_shingles, node` (equal for equal sets) and its `rare` and `common` meeting places."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, order = shared.value
         for batch in text_batches(batches):
-            sizes, keys, places = [], [], []
+            sizes, nodes, places = [], [], ([], [])
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
-                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                places.append(_meeting_places(shingles, frequent, order, threshold).view(np.int64))
-            ends = np.cumsum([0, *map(len, places)]).astype(np.int32)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places)))],
-                ["doc_id", "n_shingles", "set_key", "places"])
+                nodes.append(_node(shingles))
+                for kind, found in zip(places, _meeting_places(shingles, *frequent.value, threshold)):
+                    kind.append(found.view(np.int64))
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, kind)]).astype(np.int32)),
+                                              pa.array(np.concatenate(kind))) for kind in places]
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *lists],
+                                  ["doc_id", "n_shingles", "node", "rare", "common"])
 
     return texts_of(docs, "doc_id").mapInArrow(
-        summarise, "doc_id long, n_shingles long, set_key binary, places array<long>")
+        summarise, "doc_id long, n_shingles long, node long, rare array<long>, common array<long>")
 
 
 class _Groups:
@@ -191,9 +192,7 @@ def _joined_regions(threshold: Fraction):
         key, rows = None, []
 
         def region() -> pa.RecordBatch:
-            nodes = np.array([r["node"] for r in rows])
-            sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
-            visits = np.array([r["visits"] for r in rows])
+            nodes, visits, sets = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [r[2] for r in rows]
             members = np.arange(len(rows))
             home, others = (members[visits], members[~visits]) if visits.any() else (members, members[:0])
             root = connect(sets, home, others, threshold)
@@ -205,28 +204,43 @@ def _joined_regions(threshold: Fraction):
                  pa.array(np.full(told.sum(), key[1]), pa.int32()), pa.array(~tied[told])],
                 ["a", "b", "pivot", "block", "apart"])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (row["pivot"], row["block"]) != key:
+        for batch in text_batches(batches):
+            keys = zip(*(column.to_pylist() for column in batch.columns[:4]))
+            for (pivot, block, node, visits), shingles in zip(keys, shingle_sets(batch.column(4))):
+                if (pivot, block) != key:
                     if len(rows) > 1:
                         yield region()
-                    key, rows = (row["pivot"], row["block"]), []
-                rows.append(row)
+                    key, rows = (pivot, block), []
+                # Another text with the same doc_id may have come along.
+                if len(shingles) and _node(shingles) == node:
+                    rows.append((node, visits, shingles))
         if len(rows) > 1:
             yield region()
 
     return join
 
 
-def _with_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`(node, shingles)` for the documents named in `nodes`."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+def _regions(rows: DataFrame, rare_places: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(pivot, node, n)`: the regions that each set belongs to, from its meeting places.
 
-    wanted = texts_of(docs, F.col("doc_id").alias("node")).join(nodes, "node", "left_semi")
-    return wanted.select("node", "text").mapInArrow(build, "node long, shingles binary").where("length(shingles) > 0")
+    A frequent place may be a third of all documents', so its pivot comes from a
+    partial aggregation; as there are at most `MAX_FREQUENT` of them, the pivots are
+    sent to the tasks.  Rare places go through one shuffle.
+    """
+    few = Window.partitionBy("place")
+    rare = rare_places.select("node", F.col("n_shingles").alias("n"), F.explode("rare").alias("place")).select(
+        "node", "n", F.min("node").over(few).alias("pivot"), F.max("node").over(few).alias("last"))
+    common = rows.where("size(common) > 0").select("node", F.col("n_shingles").alias("n"), F.explode("common").alias("place"))
+    pivots = common.groupBy("place").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    met = rare.unionByName(common.join(F.broadcast(pivots), "place").drop("place")).where("pivot <> last")
+    shared = staged(met.groupBy("node", "pivot").agg(F.first("n").alias("n"), F.count("*").alias("places")), "meetings")
+    # Both of two linked sets show spare shingles, and the smaller has at least `threshold` of the larger one's
+    # size, so they share this many places at least.  Of these, some pivot has no less than an even share.
+    least = F.floor(F.col("n") * float(SPARE * threshold)) + 1
+    total = shared.groupBy("node").agg(F.sum("places").alias("total"), F.count("*").alias("pivots"))
+    kept = shared.join(total, "node").where((F.col("total") >= least) & (F.col("places") * F.col("pivots") >= least))
+    own = rows.select(F.col("node").alias("pivot"), "node", F.col("n_shingles").alias("n")).join(kept.select("pivot"), "pivot", "left_semi")
+    return kept.select("pivot", "node", "n").union(own).distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD, region_shingles: int = 1 << 21) -> DataFrame:
@@ -234,49 +248,48 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD, region_shi
 
     `component_id` is the smallest doc_id reachable over links, the row's own
     included.  A null, empty or blank text has no shingles and links with
-    nothing.  Equal texts always link.  Rows with the same doc_id count as one
-    document with several texts; rows without a doc_id get the component of an
-    equal text, if there is one.  Other columns are ignored.
+    nothing.  Equal texts always link.  Rows without a doc_id link only with equal
+    texts; of several texts with one doc_id, only one is sure to link with others.
+    Other columns are ignored.
     """
-    rows = staged(shingled(docs, threshold), "shingled")
-    full = rows.where("n_shingles > 0")
-    classes = staged(full.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("places").alias("places"),
-    ).where("node is not null"), "shingle-classes")
-
-    placed = classes.select("node", "n", F.explode("places").alias("place"))
-    pivots = placed.groupBy("place").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
-    regions = staged(placed.join(pivots, "place").groupBy("pivot", "node").agg(F.max("n").alias("n")), "regions")
-    blocks = regions.groupBy("pivot").agg(F.ceil(F.sum("n") / region_shingles).cast("int").alias("blocks"))
-    members = regions.drop("n").join(blocks, "pivot").join(_with_sets(docs, regions.select("node").distinct()), "node")
-    dealt = members.withColumn("block", F.explode(
+    often = frequent_shingles(docs)
+    by_hash = np.argsort(often)
+    summary = shingled(docs, docs.sparkSession.sparkContext.broadcast((often[by_hash], by_hash)), threshold)
+    # The many rare places are not worth storing; they go straight into their shuffle.
+    rows = staged(summary.drop("rare"), "shingled")
+    able = "n_shingles > 0 and doc_id is not null"
+    regions = staged(_regions(rows.where(able), summary.where(able), threshold), "regions")
+    firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
+
+    blocks = regions.groupBy("pivot").agg(
+        F.ceil(F.sum("n") / region_shingles).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    members = regions.select("pivot", "node").join(blocks.select("pivot", "blocks"), "pivot")
+    dealt = staged(members.join(firsts, "node").select("pivot", "node", "first", F.explode(
         F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))))).drop("blocks")
+        .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))).alias("block")), "region-members")
 
     def joined(parts: DataFrame) -> DataFrame:
-        parts = parts.select("pivot", "block", "node", "visits", "shingles")
-        return parts.repartition("pivot", "block").sortWithinPartitions("pivot", "block").mapInArrow(
+        texts = texts_of(docs, F.col("doc_id").alias("first"))
+        full = parts.join(texts, "first").select("pivot", "block", "node", "visits", "text")
+        return full.repartition("pivot", "block").sortWithinPartitions("pivot", "block").mapInArrow(
             _joined_regions(threshold), "a long, b long, pivot long, block int, apart boolean")
 
     links = staged(joined(dealt.withColumn("visits", F.lit(False))), "links")
     edges = links.select("a", "b")
-    split = staged(blocks.where("blocks > 1"), "split-regions")
+    split = staged(blocks.where("blocks > 1").select("pivot", "blocks"), "split-regions")
     if not split.isEmpty():
-        apart = links.where("apart").select("pivot", F.col("a").alias("node"), "block").join(split, "pivot")
+        apart = links.where("apart").select("pivot", F.col("a").alias("node"), "block").join(split, "pivot").join(firsts, "node")
         elsewhere = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block")
-        visits = elsewhere.select("pivot", "node", F.col("other").alias("block"), F.lit(True).alias("visits"))
-        sets = _with_sets(docs, apart.select("node").distinct())
-        visited = visits.select("pivot", "block").distinct()
-        residents = dealt.join(visited, ["pivot", "block"], "left_semi").withColumn("visits", F.lit(False))
-        edges = edges.union(joined(visits.join(sets, "node").unionByName(residents)).select("a", "b"))
+        visits = elsewhere.select("pivot", "node", "first", F.col("other").alias("block"), F.lit(True).alias("visits"))
+        residents = dealt.join(visits.select("pivot", "block").distinct(), ["pivot", "block"], "left_semi")
+        edges = edges.union(joined(visits.unionByName(residents.withColumn("visits", F.lit(False)))).select("a", "b"))
 
     found = components(edges)
-    groups = classes.select("set_key", "node").join(found, "node").select("set_key", "component")
-    known = classes.select("set_key", "node").join(groups, "set_key", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component"))
-    return rows.select("doc_id", "n_shingles", "set_key").join(known, "set_key", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+    grouped = firsts.join(found, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = grouped.select("node", "component").join(smallest, "component").select("node", "component_id")
+    return rows.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:
