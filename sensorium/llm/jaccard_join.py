@@ -270,7 +270,8 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD, region_shi
 
     def joined(parts: DataFrame) -> DataFrame:
         texts = texts_of(docs, F.col("doc_id").alias("first"))
-        full = parts.join(texts, "first").select("pivot", "block", "node", "visits", "text")
+        # The members grow with the corpus, so they are no table to send to every task.
+        full = parts.join(texts.hint("merge"), "first").select("pivot", "block", "node", "visits", "text")
         return full.repartition("pivot", "block").sortWithinPartitions("pivot", "block").mapInArrow(
             _joined_regions(threshold), "a long, b long, pivot long, block int, apart boolean")
 
