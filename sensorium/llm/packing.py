@@ -52,6 +52,15 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """The word in lower case without one closing comma or full stop, and that mark.
+
+    The vocabulary ignores case and always parts letters and digits from marks.
+    """
+    word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in (b",", b".") and word[-2:-1].isalnum() else (word, b"")
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
     """A function from a text's UTF-8 bytes to its ids as little-endian 32-bit integers.
@@ -69,9 +78,12 @@ def _encoder(definition: str):
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = list({word for words in split for word in words}.difference(known))
-        found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        extra = {word: np.array(x.ids, "<u4").tobytes() for word, x in zip(new, found)}
+        new = {word: _stem(word) for word in {word for words in split for word in words}.difference(known)}
+        stems = list({stem for stem, _ in new.values()}.union(mark for _, mark in new.values()).difference(known))
+        found = tokenizer.encode_batch_fast([stem.decode() for stem in stems], add_special_tokens=False)
+        extra = {stem: np.array(x.ids, "<u4").tobytes() for stem, x in zip(stems, found)}
+        ids = lambda part: known[part] if part in known else extra[part]
+        extra |= {word: ids(stem) + ids(mark) for word, (stem, mark) in new.items() if word not in extra}
         if len(known) + len(extra) <= _CACHED_WORDS:
             known.update(extra)
             extra = {}
