@@ -20,21 +20,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def instant(value) -> Column:
-    """A timestamp literal for a UTC instant given as Column, datetime or ISO text.
+def micros_of(value) -> int:
+    """Microseconds since the epoch of a UTC instant given as datetime or ISO text.
 
     Naive datetimes and text without an offset are read as UTC, never in the
-    session time zone.
+    session time zone.  A number is taken as seconds.
     """
-    if isinstance(value, Column):
-        return value
+    if isinstance(value, (int, float)):
+        return round(value * MICROS_PER_SECOND)
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    micros = (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
-    return F.timestamp_micros(F.lit(micros))
+    return (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def instant(value) -> Column:
+    """A timestamp literal for whatever `micros_of` takes; a Column is returned as it is."""
+    return value if isinstance(value, Column) else F.timestamp_micros(F.lit(micros_of(value)))
 
 
 def epoch_micros(ts) -> Column:

@@ -20,9 +20,9 @@ from sensorium import schemas
 from sensorium.functions import time as tm
 
 # A string measurement must hold a plain decimal number (optional sign, fraction, exponent).
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Wire time text: four-digit year (not 0000), two-digit fields.
-WIRE_TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WIRE_TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
@@ -72,6 +72,22 @@ def _is_json_number(type_name: Column) -> Column:
     return type_name.isin(*_NUMERIC_TYPES) | type_name.startswith("DECIMAL")
 
 
+def with_members(df: DataFrame, value="value") -> DataFrame:
+    """Add `_members`, the payload's members by name; null unless it is one valid UTF-8 JSON object.
+
+    The parser ignores text after a complete value.  So the payload is read as the
+    only element of an array, and one that might close the array itself must also be
+    valid as the member of an object.
+    """
+    text = payload_text(value)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    closes = text.rlike(r"\}\s*\]")
+    whole = ~closes | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    staged = df.withColumn("_elements", F.when(is_valid_utf8(value), elements))
+    single = (F.size("_elements") == 1) & whole
+    return staged.withColumn("_members", F.when(single, F.try_variant_get(F.get("_elements", F.lit(0)), "$", "map<string,variant>")))
+
+
 def decode_columns(df: DataFrame, value="value", key="key", missing: float | None = 0.0) -> DataFrame:
     """Add the decoded reading and a rejection reason to every row of `df`.
 
@@ -81,15 +97,7 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
     `temperature`, `humidity`, `timestamp` (null fields for rejected rows) and
     `sensor_id` (the key read as a decimal integer).  The input columns are kept.
     """
-    parsed = df.withColumns(
-        {
-            "payload": payload_text(value),
-            "_utf8_ok": is_valid_utf8(value),
-            "_members": F.try_variant_get(
-                F.try_parse_json(payload_text(value)), "$", "map<string,variant>"
-            ),
-        }
-    )
+    parsed = with_members(df, value).withColumn("payload", payload_text(value))
     m = F.col("_members")
     types = parsed.withColumns({f"_t_{k}": _member_type(m, k) for k in schemas.PAYLOAD_KEYS})
     # Member text is needed for the id, and for other members only when they are
@@ -138,13 +146,7 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
         }
     )
     reason = (
-        F.when(
-            F.col("payload").isNull()
-            | (F.col("payload") == "")
-            | ~F.col("_utf8_ok")
-            | m.isNull(),
-            F.lit("malformed"),
-        )
+        F.when(m.isNull(), F.lit("malformed"))
         .when(~F.col("_keys_ok"), F.lit("unknown_field"))
         .when(absent("id"), F.lit("missing_id"))
         .when(~(F.col("_temp_ok") & F.col("_hum_ok")), F.lit("bad_number"))
@@ -173,12 +175,11 @@ def wire_time_member(df: DataFrame, value="value") -> DataFrame:
     `wire` is a string member's content or a number's literal; it is null when the
     payload is not an object or has no non-null timestamp member.
     """
-    m = F.try_variant_get(F.try_parse_json(payload_text(value)), "$", "map<string,variant>")
-    staged = df.withColumn("_ts_member", m.getItem("timestamp"))
+    staged = with_members(df, value).withColumn("_ts_member", F.col("_members").getItem("timestamp"))
     t = F.schema_of_variant(F.col("_ts_member"))
-    return staged.withColumn(
-        "wire", F.when(t.isNotNull() & (t != "VOID"), F.variant_get(F.col("_ts_member"), "$", "string"))
-    ).withColumn("_ts_type", t)
+    text = F.when(t.isNotNull() & (t != "VOID"), F.variant_get(F.col("_ts_member"), "$", "string"))
+    # As in `decode_columns`, a one-row generator keeps later filters from repeating the parse.
+    return staged.select(*df.columns, F.inline(F.array(F.struct(text.alias("wire"), t.alias("_ts_type")))))
 
 
 def parse_wire_member(wire: Column, wire_type: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium import schemas
+from sensorium.functions import time as tm
 from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
 from sensorium.plans import archive, keyed
@@ -62,8 +63,7 @@ def current_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_since_job(spark: SparkSession, data_dir: str, cutoff="2026-06-20 12:00:00") -> DataFrame:
     """Current temperature rows with a time strictly after `cutoff` (resolved before filtering)."""
-    t = live.epoch_seconds(cutoff)
-    rows = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(t), "9999-12-31 23:59:59")
+    rows = ops.current_in_window(_archive(spark, data_dir), cutoff)
     return rows.select("id", "timestamp", F.col("temperature").alias("value"))
 
 
@@ -90,22 +90,22 @@ def latest_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_snapshot_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:30") -> DataFrame:
-    t = live.epoch_seconds(as_of)
-    window = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(t - t % 60), live.ts_literal(t))
-    return live.live_snapshot(window, t)
+    t = tm.micros_of(as_of)
+    window = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(t - t % live.MINUTE), live.ts_literal(t))
+    return live.live_snapshot(window, as_of)
 
 
 def sensor_snapshot_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:30") -> DataFrame:
-    t = live.epoch_seconds(as_of)
+    t = tm.micros_of(as_of)
     readings = _archive(spark, data_dir)
-    window = ops.current_in_window(readings, live.ts_literal(t - t % 60), live.ts_literal(t))
-    return live.sensor_snapshot(readings, window, t)
+    window = ops.current_in_window(readings, live.ts_literal(t - t % live.MINUTE), live.ts_literal(t))
+    return live.sensor_snapshot(readings, window, as_of)
 
 
 def _series(spark: SparkSession, data_dir: str, start, end, every: int = 10) -> DataFrame:
-    lo, hi = live.epoch_seconds(start), live.epoch_seconds(end)
-    window = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(lo - lo % 60), live.ts_literal(hi))
-    return live.snapshot_series(spark, window, lo, hi, every)
+    lo, hi = tm.micros_of(start), tm.micros_of(end)
+    window = ops.current_in_window(_archive(spark, data_dir), live.ts_literal(lo - lo % live.MINUTE), live.ts_literal(hi))
+    return live.snapshot_series(spark, window, start, end, every)
 
 
 def snapshot_series_job(spark: SparkSession, data_dir: str, start="2026-06-15 00:00:00",
@@ -170,7 +170,7 @@ def sensor_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_sensors_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:00",
                       threshold_seconds: int = 3600) -> DataFrame:
     """Sensors silent for more than `threshold_seconds` at `as_of`."""
-    return ops.stale_sensors(_archive(spark, data_dir), live.ts_literal(live.epoch_seconds(as_of)), threshold_seconds)
+    return ops.stale_sensors(_archive(spark, data_dir), tm.instant(as_of), threshold_seconds)
 
 
 def minute_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

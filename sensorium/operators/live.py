@@ -15,8 +15,6 @@ ticks are split into buckets so no window holds the whole period in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,31 +24,24 @@ from sensorium.operators.readings import latest_metric_values, newest_struct
 from sensorium.plans.storage import checkpointed
 
 
-def epoch_seconds(value) -> int:
-    """Seconds since the epoch of a UTC instant given as datetime or `yyyy-MM-dd HH:mm:ss` text."""
-    if isinstance(value, (int, float)):
-        return int(value)
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return int(value.timestamp())
+MINUTE = 60 * tm.MICROS_PER_SECOND
 
 
-def ts_literal(seconds: int) -> Column:
-    return F.timestamp_seconds(F.lit(seconds))
+def ts_literal(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def tick_grid(spark: SparkSession, start, end, every: int = 10) -> DataFrame:
     """Instants from `start` to `end`, both included, that are whole multiples of `every` seconds."""
-    lo, hi = epoch_seconds(start), epoch_seconds(end)
-    first = -(-lo // every)
-    last = hi // every
+    step = every * tm.MICROS_PER_SECOND
+    first = -(-tm.micros_of(start) // step)
+    last = tm.micros_of(end) // step
     return spark.range(first, last + 1).select(F.timestamp_seconds(F.col("id") * every).alias("tick"))
 
 
-def first_tick_seconds(start, every: int) -> int:
-    return -(-epoch_seconds(start) // every) * every
+def first_tick(start, every: int) -> int:
+    step = every * tm.MICROS_PER_SECOND
+    return -(-tm.micros_of(start) // step) * step
 
 
 def _metric_structs(prefix: str = "_") -> list[Column]:
@@ -73,8 +64,8 @@ def live_snapshot(current_window: DataFrame, as_of, by=()) -> DataFrame:
     (minute start, as_of] are used.  One row (per `by` group) with the defaults
     filled in.
     """
-    t = epoch_seconds(as_of)
-    minute_start = t - t % 60
+    t = tm.micros_of(as_of)
+    minute_start = t - t % MINUTE
     ts = F.col("timestamp")
     rows = current_window.where((ts > ts_literal(minute_start)) & (ts <= ts_literal(t)))
     values = latest_metric_values(rows, by)
@@ -84,9 +75,9 @@ def live_snapshot(current_window: DataFrame, as_of, by=()) -> DataFrame:
     return _with_defaults(values).select(ts_literal(t).alias("as_of"), *schemas.METRICS)
 
 
-def _assign_ticks(rows: DataFrame, every: int, first_tick: int, reset_each_minute: bool) -> DataFrame:
+def _assign_ticks(rows: DataFrame, every: int, first: int, reset_each_minute: bool) -> DataFrame:
     tick = tm.ceil_to("timestamp", every)
-    tick = F.greatest(tick, ts_literal(first_tick))
+    tick = F.greatest(tick, ts_literal(first))
     out = rows.withColumn("tick", tick)
     if reset_each_minute:
         same_minute = tm.utc_minute("tick") == tm.utc_minute("timestamp")
@@ -121,10 +112,10 @@ def snapshot_series(spark: SparkSession, current_window: DataFrame, start, end,
     each reading is assigned to that tick and dropped if the tick is in the next
     minute; a running max over each minute's ticks gives the newest reading.
     """
-    lo, hi = epoch_seconds(start), epoch_seconds(end)
-    first = first_tick_seconds(start, every)
+    lo, hi = tm.micros_of(start), tm.micros_of(end)
+    first = first_tick(start, every)
     ts = F.col("timestamp")
-    rows = current_window.where((ts > ts_literal(lo - lo % 60)) & (ts <= ts_literal(hi)))
+    rows = current_window.where((ts > ts_literal(lo - lo % MINUTE)) & (ts <= ts_literal(hi)))
     per_tick = _assign_ticks(rows, every, first, reset_each_minute=True).groupBy("tick").agg(*_metric_structs())
     grid = tick_grid(spark, start, end, every).withColumn("_minute", tm.utc_minute("tick"))
     joined = grid.join(per_tick, "tick", "left")
@@ -145,13 +136,14 @@ def hold_last(spark: SparkSession, current: DataFrame, start, end, every: int =
     keys x ticks rows) instead of re-reading the readings in every branch.
     """
     by = list(by)
-    first = first_tick_seconds(start, every)
-    last = epoch_seconds(end) // every * every
+    first = first_tick(start, every)
+    step = every * tm.MICROS_PER_SECOND
+    last = tm.micros_of(end) // step * step
     rows = current
     for k in by:
         rows = rows.where(F.col(k).isNotNull())
     ts = F.col("timestamp")
-    in_range = ts.isNotNull() & (ts <= ts_literal(epoch_seconds(end)))
+    in_range = ts.isNotNull() & (ts <= ts_literal(tm.micros_of(end)))
     tick = F.when(in_range, F.greatest(tm.ceil_to(ts, every), ts_literal(first)))
     per_tick = (
         rows.withColumn("tick", tick)
@@ -207,8 +199,8 @@ def trailing_history(series: DataFrame, start, n: int = 14, every: int = 10, buc
 
 def sensor_snapshot(all_readings: DataFrame, current_window: DataFrame, as_of) -> DataFrame:
     """The live snapshot of every sensor at `as_of`, with the count of its rows in the minute."""
-    t = epoch_seconds(as_of)
-    minute_start = t - t % 60
+    t = tm.micros_of(as_of)
+    minute_start = t - t % MINUTE
     ts = F.col("timestamp")
     rows = current_window.where(
         (ts > ts_literal(minute_start)) & (ts <= ts_literal(t)) & F.col("sensor_id").isNotNull()

@@ -39,8 +39,10 @@ def current_rows(readings: DataFrame, columns=None) -> DataFrame:
     return newest_per_key(readings, "id", "seq")
 
 
-def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Current rows whose timestamp lies in (`after`, `until`].
+def current_in_window(readings: DataFrame, after, until=None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Current rows whose timestamp lies in (`after`, `until`], or anywhere later than `after` without `until`.
+
+    Only rows with an id have a current row.
 
     Keys are resolved before the time filter, so a replaced row never comes back:
     a row in the window is kept only if no later arrival of its id exists anywhere
@@ -50,7 +52,10 @@ def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int
     shuffle and the window is filtered afterwards.
     """
     ts = F.col("timestamp")
-    window = (ts > tm.instant(after)) & (ts <= tm.instant(until))
+    window = ts > tm.instant(after)
+    if until is not None:
+        window = window & (ts <= tm.instant(until))
+    readings = readings.where(F.col("id").isNotNull())
     in_window = readings.where(window)
     ids = in_window.select("id").distinct()
     if not has_at_most(ids, max_broadcast_rows):
@@ -69,17 +74,14 @@ def current_in_window(readings: DataFrame, after, until, max_broadcast_rows: int
     )
 
 
-def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
-    """Replace null metric values by the gauge defaults (temperature 20, humidity 80)."""
-    defaults = schemas.METRIC_DEFAULTS if defaults is None else defaults
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items() if c in df.columns})
-
-
 def project_metric(readings: DataFrame, metric: str) -> DataFrame:
     """The series of one metric: `(id, timestamp, value, seq)`, one row per arrival."""
     return arrivals(readings).select("id", "timestamp", F.col(metric).alias("value"), "seq")
 
 
+MAX_INSTANT_MILLIS = (2**63 - 1) // 1000
+
+
 def conform_legacy(legacy: DataFrame) -> DataFrame:
     """Original-layout rows to `(id, temperature, humidity, timestamp)`.
 
@@ -87,7 +89,8 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
     (epoch milliseconds, kept); its other fields are ignored.
     """
     ms = F.col("timestamp.time")
-    in_range = ms.between(-62_135_596_800_000, 253_402_300_799_999)
+    # Beyond these, the instant's microseconds don't fit 64 bits.
+    in_range = ms.between(-MAX_INSTANT_MILLIS, MAX_INSTANT_MILLIS)
     return legacy.select(
         "id", "temperature", "humidity", F.when(in_range, F.timestamp_millis(ms)).alias("timestamp")
     )
@@ -255,11 +258,11 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_daily_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sensors per UTC day (HyperLogLog++, relative SD `rsd`)."""
+def approx_daily_sensors(readings: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct sensors per UTC day; the sketch counts small groups exactly."""
     rows = readings.where(F.col("timestamp").isNotNull() & F.col("sensor_id").isNotNull())
     return rows.groupBy(tm.utc_day("timestamp").alias("day")).agg(
-        F.approx_count_distinct("sensor_id", rsd).alias("sensors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", log2_buckets)).alias("sensors")
     )
 
 

@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions.geo import KM_PER_DEGREE_LAT, cell_centre, grid_cell, haversine_km
-from sensorium.operators.live import epoch_seconds, ts_literal
 from sensorium.plans.storage import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
-def _ts_lit(value) -> Column:
-    return ts_literal(epoch_seconds(value))
-
-
 def recent(positions: DataFrame, as_of, lookback_seconds: int) -> DataFrame:
     """Reports with a time in (as_of - lookback, as_of]."""
-    t = epoch_seconds(as_of)
-    ts = F.col("timestamp")
-    return positions.where((ts > ts_literal(t - lookback_seconds)) & (ts <= ts_literal(t)))
+    ts, until = F.col("timestamp"), tm.micros_of(as_of)
+    after = F.timestamp_micros(F.lit(until - lookback_seconds * tm.MICROS_PER_SECOND))
+    return positions.where((ts > after) & (ts <= tm.instant(as_of)))
 
 
 def with_coordinates(positions: DataFrame) -> DataFrame:
@@ -208,11 +203,14 @@ def traffic_daily(positions: DataFrame) -> DataFrame:
     )
 
 
-def approx_route_vehicles(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vehicles per route and UTC hour (HyperLogLog++)."""
+def approx_route_vehicles(positions: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct vehicles per route and UTC hour.
+
+    The sketch lists the members of small groups, so those are counted exactly.
+    """
     rows = positions.where(F.col("timestamp").isNotNull())
     return rows.groupBy("route_id", tm.utc_hour("timestamp").alias("hour")).agg(
-        F.approx_count_distinct("vehicle_id", rsd).alias("vehicles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", log2_buckets)).alias("vehicles")
     )
 
 
@@ -224,11 +222,11 @@ def traffic_feed(positions: DataFrame, pois: DataFrame, as_of, lookback_seconds:
     at as_of) or `poi` (a vehicle near a site).  Rows stay distributed; a client
     groups them by kind.
     """
-    t = epoch_seconds(as_of)
+    last_end = tm.micros_of(as_of) // (10 * tm.MICROS_PER_SECOND) * 10
     heat = grid_heatmap(positions, as_of, lookback_seconds)
     totals = traffic_totals(positions)
-    last_window = traffic_window(recent(positions, t - t % 10, 30))
-    last_window = last_window.where(F.col("window_end") == _ts_lit(t - t % 10))
+    last_window = traffic_window(recent(positions, last_end, 30))
+    last_window = last_window.where(F.col("window_end") == tm.instant(last_end))
     near = poi_proximity(positions, pois, as_of, lookback_seconds)
 
     def items(kind: str, df: DataFrame) -> DataFrame:

@@ -78,13 +78,12 @@ def migrate_legacy(spark: SparkSession, legacy: DataFrame, base: str) -> DataFra
     return table.read()
 
 
-def append_to_archive(spark: SparkSession, records: DataFrame, path: str, files_per_date: int = 2) -> int:
+def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> None:
     """Append decoded log records to a date-partitioned archive, each (topic, partition, offset) once.
 
     Records already in the archive are skipped, so a replayed batch adds nothing;
     only the archive's partitions of the batch's event dates are read for that
-    check.  Nothing is written when no new record is left.  Returns the number of
-    rows written.  A folder written by a streaming file sink is refused: its
+    check.  A folder written by a streaming file sink is refused: its
     readers follow the sink's `_spark_metadata` log and would never see a batch
     append.
     """
@@ -94,19 +93,16 @@ def append_to_archive(spark: SparkSession, records: DataFrame, path: str, files_
     rows = rows.dropDuplicates(["topic", "partition", "offset"])
     if path_exists(spark, path):
         existing = spark.read.schema(LOG_ARCHIVE).parquet(path)
-        dates = rows.select("event_date").distinct()
-        existing = existing.join(F.broadcast(dates), existing["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
-        rows = rows.join(existing.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    rows = rows.persist()
-    try:
-        n = rows.count()
-        if n:
-            laid_out = date_layout(rows, key=("topic", "partition", "offset"), files_per_date=files_per_date)
-            with timestamp_micros(spark):
-                laid_out.write.mode("append").partitionBy("event_date").parquet(path)
-        return n
-    finally:
-        rows.unpersist()
+        # The batch's dates are a handful; as literals they prune the archive's folders.
+        dates = [row[0] for row in rows.select("event_date").distinct().collect()]
+        known = existing.where(F.col("event_date").isin([d for d in dates if d is not None]))
+        if None in dates:
+            known = known.union(existing.where(F.col("event_date").isNull()))
+        rows = rows.join(known.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        if rows.isEmpty():
+            return
+    with timestamp_micros(spark):
+        date_layout(rows, key=("topic", "partition", "offset")).write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str, since=None) -> DataFrame:

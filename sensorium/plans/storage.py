@@ -31,10 +31,16 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only when the session has none."""
+    """The session's checkpoint folder.
+
+    A session without one gets a fresh local folder if it runs on this machine alone;
+    on a cluster, executors could not share it, so that is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sensorium-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         sc.setCheckpointDir(root)
@@ -184,7 +190,7 @@ class KeyedTable:
         self.schema = schema
 
     def upsert(self, rows: DataFrame) -> None:
-        with timestamp_micros(self.spark):
+        with timestamp_micros(rows.sparkSession):
             rows.write.mode("append").parquet(self.path)
 
     def log(self) -> DataFrame:

@@ -10,20 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorium.operators.messages import accepted_records
+from sensorium.operators.messages import RECORD_KEY, accepted_records
 from sensorium.plans.archive import LOG_ARCHIVE, with_event_date
-from sensorium.streaming.ingest import unique_records
 from sensorium.streaming.runner import run_available, write_files
 
 
-def archive_rows(messages: DataFrame, copies_within: str | None = "1 day") -> DataFrame:
-    """Accepted log records as archive rows, each record once, with their event date."""
-    rows = with_event_date(accepted_records(unique_records(messages, copies_within)))
+def archive_rows(messages: DataFrame) -> DataFrame:
+    """Accepted log records as archive rows, each record once, with their event date.
+
+    The stream's state keeps every record's key, so copies are dropped at any distance and no record is too late."""
+    rows = with_event_date(accepted_records(messages.dropDuplicates(RECORD_KEY)))
     return rows.select(*[f.name for f in LOG_ARCHIVE.fields])
 
 
-def run_archive_stream(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
-                       copies_within: str | None = "1 day") -> DataFrame:
+def run_archive_stream(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Archive the log stream available now through the file sink and return the archive read back."""
-    run_available(write_files(archive_rows(messages, copies_within), path, checkpoint, partition_by=("event_date",)))
+    run_available(write_files(archive_rows(messages), path, checkpoint, partition_by=("event_date",)))
     return spark.read.schema(LOG_ARCHIVE).parquet(path).select(*[f.name for f in LOG_ARCHIVE.fields])

@@ -16,19 +16,9 @@ from sensorium.plans.storage import VersionedTable
 from sensorium.streaming.runner import run_available
 
 
-def running_sums(archive_stream: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Running sums and counts of both metrics, each `seq` counted once.
-
-    By default the de-duplication state keeps every `seq` (exact for copies at any
-    distance).  With `copies_within` (e.g. "1 hour"), copies are only recognised
-    when they were archived within that interval of each other (their
-    `ingested_at` is equal), which bounds the state; arrivals archived more than
-    that interval behind the newest one seen are then ignored by Spark.
-    """
-    if copies_within:
-        unique = archive_stream.withWatermark("ingested_at", copies_within).dropDuplicatesWithinWatermark(["seq"])
-    else:
-        unique = archive_stream.dropDuplicates(["seq"])
+def running_sums(archive_stream: DataFrame) -> DataFrame:
+    """Running sums and counts of both metrics, each `seq` counted once, copies at any distance included."""
+    unique = archive_stream.dropDuplicates(["seq"])
     return unique.groupBy().agg(
         F.sum("temperature").alias("t_sum"),
         F.count("temperature").alias("t_n"),
@@ -45,15 +35,14 @@ def average_row(sums: DataFrame) -> DataFrame:
     )
 
 
-def run_average_stream(spark: SparkSession, archive_stream: DataFrame, table_base: str, checkpoint: str,
-                       copies_within: str | None = None) -> DataFrame:
+def run_average_stream(spark: SparkSession, archive_stream: DataFrame, table_base: str, checkpoint: str) -> DataFrame:
     """Run over the input available now and return the stored average row."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         store_average(spark, average_row(batch), table_base)
 
     writer = (
-        running_sums(archive_stream, copies_within)
+        running_sums(archive_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(store)

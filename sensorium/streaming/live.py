@@ -64,23 +64,14 @@ GROUP_OUT = T.StructType(
 VIEW_ROW = T.StructType(GROUP_OUT.fields + [T.StructField("version", T.LongType())])
 
 
-def current_row_changes(archive_stream: DataFrame, rewrites_within: str | None = None) -> DataFrame:
+def current_row_changes(archive_stream: DataFrame) -> DataFrame:
     """Per reading id: its newest arrival and every (sensor, minute) group of its arrivals.
 
-    By default the id index keeps every id (exact for rewrites at any distance).
-    With `rewrites_within` (e.g. "7 days"), ids are grouped within tumbling
-    windows of that length on `ingested_at` under a watermark of the same delay,
-    so Spark drops the index of old windows; a rewrite that falls in a later
-    window than the id's earlier arrivals then counts as a new reading instead of
-    replacing them.
+    The id index keeps every id, so a rewrite replaces its reading at any distance.
     """
     ts = F.col("timestamp")
     minute_us = F.unix_micros(tm.utc_minute(ts))
-    keys = [F.col("id")]
-    if rewrites_within:
-        archive_stream = archive_stream.withWatermark("ingested_at", rewrites_within)
-        keys.append(F.window("ingested_at", rewrites_within))
-    return archive_stream.groupBy(*keys).agg(
+    return archive_stream.groupBy("id").agg(
         F.max(F.struct("seq", "sensor_id", "timestamp", "temperature", "humidity")).alias("cur"),
         F.collect_set(F.struct(F.col("sensor_id"), minute_us.alias("minute_us"))).alias("groups"),
     )
@@ -140,11 +131,10 @@ def group_values(events: DataFrame, buckets: int = 16) -> DataFrame:
 class LiveMinuteView:
     """Folders and streams of the streaming live view."""
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int = 16, rewrites_within: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, buckets: int = 16):
         self.spark = spark
         self.base = base.rstrip("/")
         self.buckets = buckets
-        self.rewrites_within = rewrites_within
         self.events = f"{self.base}/events"
         self.table = KeyedTable(
             spark, f"{self.base}/minutes", ("sensor_id", "minute_us", "bucket"), "version", VIEW_ROW
@@ -155,7 +145,7 @@ class LiveMinuteView:
             membership_events(batch).write.mode("append").parquet(self.events)
 
         return (
-            current_row_changes(archive_stream, self.rewrites_within)
+            current_row_changes(archive_stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.base}/_checkpoint_changes")
             .foreachBatch(write)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fixtures import REWRITE, SEVEN, at, readings
 from sensorium import schemas
+from sensorium.functions.time import micros_of
 from sensorium.operators import live
 from sensorium.operators import readings as ops
 from sensorium.plans import keyed
@@ -17,8 +18,8 @@ def seven(spark):
 
 
 def _live(df, as_of):
-    t = live.epoch_seconds(as_of)
-    window = ops.current_in_window(df, live.ts_literal(t - t % 60), live.ts_literal(t))
+    t = micros_of(as_of)
+    window = ops.current_in_window(df, live.ts_literal(t - t % live.MINUTE), live.ts_literal(t))
     r = live.live_snapshot(window, as_of).first()
     return r.temperature, r.humidity
 
@@ -47,15 +48,15 @@ def test_live_snapshot_defaults_each_metric_separately(spark, seven):
 
 
 def test_snapshot_series(spark, seven):
-    window = ops.current_in_window(seven, live.ts_literal(live.epoch_seconds(at(12, 0, 0))), live.ts_literal(live.epoch_seconds(at(12, 1, 0))))
+    window = ops.current_in_window(seven, at(12, 0, 0), at(12, 1, 0))
     series = live.snapshot_series(spark, window, at(12, 0, 0), at(12, 1, 0)).orderBy("tick").collect()
     assert [r.temperature for r in series] == [20, 20, 24, 28, 28, 28, 20]
 
 
 def test_snapshot_series_equals_live_snapshot_at_every_tick(spark, seven):
     start, end = at(11, 59, 0), at(12, 1, 10)
-    lo, hi = live.epoch_seconds(start), live.epoch_seconds(end)
-    window = ops.current_in_window(seven, live.ts_literal(lo - lo % 60), live.ts_literal(hi))
+    lo, hi = micros_of(start), micros_of(end)
+    window = ops.current_in_window(seven, live.ts_literal(lo - lo % live.MINUTE), live.ts_literal(hi))
     series = live.snapshot_series(spark, window, start, end).orderBy("tick").collect()
     for r in series:
         assert (r.temperature, r.humidity) == _live(seven, r.tick)
@@ -75,7 +76,7 @@ def test_hold_last_with_small_buckets_equals_one_bucket(spark, seven):
 
 
 def test_trailing_history(spark, seven):
-    window = ops.current_in_window(seven, live.ts_literal(live.epoch_seconds(at(12, 0, 0))), live.ts_literal(live.epoch_seconds(at(12, 1, 0))))
+    window = ops.current_in_window(seven, at(12, 0, 0), at(12, 1, 0))
     series = live.snapshot_series(spark, window, at(12, 0, 0), at(12, 1, 0))
     hist = {r.tick: r for r in live.trailing_history(series, at(12, 0, 0)).collect()}
     assert hist[at(12, 0, 30)].temperature == [20.0] * 12 + [24.0, 28.0]
@@ -83,7 +84,7 @@ def test_trailing_history(spark, seven):
 
 
 def test_trailing_history_across_buckets_equals_one_bucket(spark, seven):
-    window = ops.current_in_window(seven, live.ts_literal(live.epoch_seconds(at(11, 59, 0))), live.ts_literal(live.epoch_seconds(at(12, 2, 0))))
+    window = ops.current_in_window(seven, at(11, 59, 0), at(12, 2, 0))
     series = live.snapshot_series(spark, window, at(11, 59, 0), at(12, 2, 0))
     a = live.trailing_history(series, at(11, 59, 0), bucket_seconds=60).orderBy("tick").collect()
     b = live.trailing_history(series, at(11, 59, 0), bucket_seconds=86400).orderBy("tick").collect()
@@ -133,3 +134,11 @@ def test_window_resolution_without_broadcast_gives_same_rows(spark, odd):
     b = ops.current_in_window(df, "2026-06-10 00:00:00", "2026-06-12 00:00:00", max_broadcast_rows=0)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     assert a.count() > 0
+
+
+def test_instants_keep_fractions_of_a_second(spark):
+    rows = readings(spark, [(1, "a", 25.0, 85.0, at(12, 0, 0).replace(microsecond=200_000))])
+    assert _live(rows, at(12, 0, 0).replace(microsecond=500_000)) == (25.0, 85.0)
+    assert _live(rows, at(12, 0, 0).replace(microsecond=100_000)) == (20.0, 80.0)
+    ticks = live.tick_grid(spark, at(12, 0, 0).replace(microsecond=1), at(12, 0, 20)).count()
+    assert ticks == 2

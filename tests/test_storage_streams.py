@@ -14,6 +14,7 @@ from sensorium.jobs import sensor as sensor_jobs
 from sensorium.jobs import streams as stream_jobs
 from sensorium.operators import messages as ops
 from sensorium.operators import readings as reading_ops
+from sensorium.operators import traffic
 from sensorium.plans import archive, keyed
 from sensorium.plans.storage import VersionedTable
 from sensorium.sources.tables import read_table, stream_folder, stream_table
@@ -61,8 +62,9 @@ def test_append_refuses_a_streaming_sink_folder(spark, sf001, tmp_path):
 def test_append_twice_stores_each_record_once(spark, sf001, tmp_path):
     records = ops.accepted_records(read_table(spark, sf001, "sensor_messages"))
     path = str(tmp_path / "archive")
-    n = archive.append_to_archive(spark, records, path)
-    assert archive.append_to_archive(spark, records, path) == 0
+    archive.append_to_archive(spark, records, path)
+    n = archive.read_archive(spark, path).count()
+    archive.append_to_archive(spark, records, path)
     assert archive.read_archive(spark, path).count() == n
 
 
@@ -177,7 +179,7 @@ def test_archive_stream_equals_batch_append_and_owns_its_folder(spark, odd, tmp_
         log.where(F.pmod(F.col("partition"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(folder)
     sink = str(tmp_path / "streamed")
     streamed = run_archive_stream(
-        spark, stream_folder(spark, folder, schemas.ENVELOPE, 1), sink, str(tmp_path / "ck"), copies_within=None
+        spark, stream_folder(spark, folder, schemas.ENVELOPE, 1), sink, str(tmp_path / "ck")
     )
     batch = message_jobs.archive_append_job(spark, odd)
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
@@ -188,3 +190,28 @@ def test_archive_stream_equals_batch_append_and_owns_its_folder(spark, odd, tmp_
 def test_archive_append_columns_in_declared_order(spark, sf001):
     cols = message_jobs.archive_append_job(spark, sf001).columns
     assert cols == ["id", "sensor_id", "temperature", "humidity", "timestamp", "event_date", "topic", "partition", "offset"]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+@pytest.mark.parametrize("cut", ["partition", "time"])
+def test_ingest_keeps_every_record_however_the_log_is_cut(spark, sf001, tmp_path, order, cut):
+    log = read_table(spark, sf001, "sensor_messages")
+    part = F.pmod(F.col("partition"), F.lit(3)) if cut == "partition" else F.least(
+        F.floor(F.datediff(F.to_date("timestamp"), F.lit("2026-06-01").cast("date")) / 10), F.lit(2))
+    folder = str(tmp_path / "log")
+    for k in order:
+        log.where(F.greatest(part, F.lit(0)) == k).coalesce(1).write.mode("append").parquet(folder)
+    paths = ingest.IngestPaths(str(tmp_path / "out"))
+    ingest.start_ingest(spark, stream_folder(spark, folder, schemas.ENVELOPE, 1), paths).awaitTermination()
+    out = ingest.read_outputs(spark, paths)
+    key = ["topic", "partition", "offset"]
+    stored = out["archive"].select(key).union(out["rejects"].select(key)).collect()
+    assert len(stored) == len(set(stored)) == log.select(key).distinct().count()
+    assert out["audit"].agg(F.sum("input_rows")).first()[0] == log.count()
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(30_000).select(
+        F.concat(F.lit("r"), F.floor(F.col("id") / 10)).alias("route_id"), F.col("id").cast("string").alias("vehicle_id"),
+        F.lit("2026-06-01").cast("timestamp").alias("timestamp"))
+    assert traffic.approx_route_vehicles(rows).where("vehicles <> 10").isEmpty()

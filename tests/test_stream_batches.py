@@ -87,13 +87,3 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == denver
-
-
-def test_bounded_id_index_with_a_wide_window_equals_the_exact_view(spark, odd_dir, duck, tmp_path):
-    folder = str(tmp_path / "archive")
-    _split(spark, odd_dir, "reading_archive", folder, 3, "seq")
-    view = live.LiveMinuteView(spark, str(tmp_path / "view"), rewrites_within="36500 days")
-    view.run_available(stream_folder(spark, folder, schemas.ARCHIVE, max_files_per_trigger=1))
-    cols, expected = compare.duck_rows(duck, sql.load("live_snapshot_stream"))
-    got = compare.spark_rows(view.read())
-    assert got == expected, compare.diff(expected, got)

@@ -181,3 +181,14 @@ def test_published_messages_are_keyed_by_sensor_digits(spark, odd):
     for r in rows:
         expected = None if r.sensor_id is None else str(r.sensor_id).encode("ascii")
         assert (None if r.key is None else bytes(r.key)) == expected
+
+
+def test_only_one_whole_object_is_a_payload(spark):
+    # Deliberately broken payloads, made up for the test.
+    bad = [b'{"id":"a"} trailing', b'{"id":"a"}{"id":"b"}', b'{"id":"a"},{"id":"b"}', b'{"id":"a"}]', b'{"id":"a"}] x', b'{"id":"\xff"}', b"[1]", b""]
+    good = [b' {"id":"a]}"} ', b'{"id":"x}]"}']
+    rows = spark.createDataFrame([(bytearray(v), None) for v in bad + good], "value binary, key binary")
+    reasons = [r.reason for r in wire.decode_columns(rows).collect()]
+    assert reasons == ["malformed"] * len(bad) + [None] * len(good)
+    text = spark.createDataFrame([(bytearray(b'{"id":"a","temperature":"21.5\\n"}'), None)], "value binary, key binary")
+    assert wire.decode_columns(text).first().reason == "bad_number"
