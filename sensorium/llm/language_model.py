@@ -208,13 +208,13 @@ def text_probabilities(docs: DataFrame, vocabulary_path: str, folds: int = FOLDS
             at = np.minimum(np.searchsorted(words, keys), max(0, len(words) - 1))
             often = words[at] == keys if len(words) else np.zeros(len(keys), bool)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            total = lambda values: np.bincount(doc[often], values[at[often]], batch.num_rows)
+            total = lambda values: np.bincount(doc[often], values[at[often]], batch.num_rows).astype(float)
             rest = np.flatnonzero(~often)
             ends = np.searchsorted(rest, bounds).astype(np.int32)
             yield pa.record_batch(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch.column(0), pa.array(np.diff(bounds) + 1),
-                 pa.array(np.bincount(doc[often], minlength=batch.num_rows)), pa.array(total(np.log10(times + 0.1))),
-                 pa.array(total(weight)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rest]))],
+                 pa.array(np.bincount(doc[often], minlength=batch.num_rows)), pa.array(total(np.log10(times + 0.1)), pa.float64()),
+                 pa.array(total(weight), pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rest]))],
                 ["row", "doc_id", "n_tokens", "known", "base", "model", "rest"])
             row += batch.num_rows
 

@@ -107,7 +107,7 @@ def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     prior = 0.5 + PRIOR_TOKENS * (F.col("toxic") + F.col("other")) / everything
     odds = lambda own, n: F.log((F.col(own) + prior) / (n + PRIOR_TOKENS - F.col(own) - prior))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
-    scored = counts.where("toxic > 1").select(
+    scored = counts.where("toxic > 2").select(
         "token", (odds("toxic", n_toxic) - odds("other", n_other) - CAUTION * spread).alias("score"))
     best = scored.where(F.col("score") >= LEAST_SCORE).orderBy(F.desc("score"), "token").limit(LEXICON_TOKENS).toPandas()
     best = best.assign(token=best["token"].to_numpy(np.int64).view(np.uint64)).sort_values("token")
