@@ -58,15 +58,16 @@ def dual_coordinate_descent(rows: list[np.ndarray], signs: np.ndarray, ratios: n
                             epochs: int = EPOCHS) -> np.ndarray:
     """Weights of the hinge-loss model of unit-length rows; `costs` bound each row's dual variable."""
     weights, alphas = np.zeros(len(ratios)), np.zeros(len(rows))
-    scaled = [ratios[row] / max(1e-9, float(np.linalg.norm(ratios[row]))) for row in rows]
+    lengths = [max(1e-9, float(np.linalg.norm(ratios[row]))) for row in rows]
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(rows)).tolist():
             if len(rows[i]):
-                gradient = signs[i] * float(weights[rows[i]] @ scaled[i]) - 1
+                scaled = ratios[rows[i]] / lengths[i]
+                gradient = signs[i] * float(weights[rows[i]] @ scaled) - 1
                 new = min(max(alphas[i] - gradient, 0.0), costs[i])
                 if new != alphas[i]:
-                    weights[rows[i]] += (new - alphas[i]) * signs[i] * scaled[i]
+                    weights[rows[i]] += (new - alphas[i]) * signs[i] * scaled
                     alphas[i] = new
     return weights
 
@@ -87,8 +88,9 @@ def fit_quality(sample: DataFrame) -> QualityModel:
             yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in features(batch.column(1))], pa.binary())],
                                   ["label", "features"])
 
-    found = sample.mapInArrow(read, "label int, features binary").toPandas()
-    rows = [np.frombuffer(x, np.int32) for x in found["features"]]
+    found = sample.mapInArrow(read, "label int, features binary").toArrow()
+    # The rows stay views of the one table that arrived.
+    rows = [np.frombuffer(x.as_buffer(), np.int32) for x in found["features"]]
     signs = np.where(found["label"].to_numpy() > 0, 1.0, -1.0)
     zero = np.zeros(1 << FEATURE_BITS)
     if len(set(signs.tolist())) < 2:
@@ -99,7 +101,10 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     learn = np.flatnonzero(~apart)
     shares = []
     for sign in (1, -1):
-        times = np.bincount(np.concatenate([rows[i] for i in learn if signs[i] == sign]), minlength=len(zero)) + SMOOTHING
+        times = np.full(len(zero), SMOOTHING)
+        for i in learn:
+            if signs[i] == sign:
+                times[rows[i]] += 1
         shares.append(times / times.sum())
     ratios = np.log(shares[0] / shares[1])
     weights = dual_coordinate_descent([rows[i] for i in learn], signs[learn], ratios, np.full(len(learn), PENALTY))
