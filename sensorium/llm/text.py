@@ -30,7 +30,7 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose last-column texts hold at most `max_bytes`, or one row."""
     for batch in batches:
         column = batch.column(batch.num_columns - 1)
