@@ -7,6 +7,10 @@ further one from the rest or a stop.  Their weights are counted on the corpus' o
 distinct words, since spelling is for words that are new or rare.  Absolute discounting
 shares the probability between both ways, so the words' probabilities sum to one.
 
+A text has its own taste in words: it repeats some that are rare elsewhere.  Its words
+are therefore drawn from a distribution of its own, itself drawn from a Dirichlet
+distribution around the corpus' one, and the score sums over all of them.
+
 Texts look up frequent words in a table whose size has a fixed bound and all others
 by a join, so no task needs the whole vocabulary of the corpus.
 """
@@ -27,6 +31,8 @@ from sensorium.llm.text import fold, mixed, text_batches, texts_of, word_hashes
 
 FOLDS, HELD_FOLD = 10, 0
 DISCOUNT = 0.6
+# Weight of the corpus against a text's own words, in words.
+CONCENTRATION = 1000.0
 # A word is frequent if it makes up one in so many training tokens; there can't be more of them.
 MAX_FREQUENT = 1 << 20
 _COUNTED_WORDS = 1 << 20
@@ -35,6 +41,17 @@ _SPACE = "▁"
 END = b""
 
 
+def log_gamma(x, log=np.log):
+    """Natural log of the gamma function for `x` above 0, an array, or a column with `log=F.log`."""
+    # Stirling's series is exact enough from 8 on, and gamma(x + 8) = gamma(x) * x * ... * (x + 7).
+    below = x
+    for k in range(1, 8):
+        below = below * (x + k)
+    y = x + 8
+    return (y - 0.5) * log(y) - y + 0.5 * float(np.log(2 * np.pi)) + 1 / (12 * y) - 1 / (360 * y * y * y) + (
+        1 / (1260 * y * y * y * y * y)) - log(below)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """`(word, times)` over all rows of `docs(trains, text)`; words outside training have 0.
 
@@ -65,17 +82,21 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Speller:
-    """Log probabilities of words spelled in all ways from weighted pieces."""
+    """Log probabilities of lower-case words spelled in all ways from weighted pieces."""
 
     def __init__(self, pieces: list[str], counts: np.ndarray):
         first, rest, single = {}, {}, {}
         for piece, count in zip(pieces, counts.tolist()):
-            if len(piece) == 6 and piece.startswith("<0x"):
-                single[bytes([int(piece[3:5], 16)])] = count + 0.1
+            byte = len(piece) == 6 and piece.startswith("<0x")
+            key = bytes([int(piece[3:5], 16)]) if byte else piece.removeprefix(_SPACE).encode()
+            if key != key.lower():
+                continue  # words are in lower case
+            if byte:
+                single[key] = count + 0.1
             elif piece.startswith(_SPACE):
-                first[piece[1:].encode()] = count + 0.1
+                first[key] = count + 0.1
             elif not piece.startswith("<"):
-                rest[piece.encode()] = count + 0.1
+                rest[key] = count + 0.1
         words = max(1.0, sum(first.values()))
         for byte, count in single.items():
             rest[byte] = rest.get(byte, 0) + count
@@ -201,35 +222,50 @@ def text_probabilities(docs: DataFrame, vocabulary_path: str, folds: int = FOLDS
         from pyspark import TaskContext
 
         words, times, weight = table.value
+        prior = CONCENTRATION * 10.0**weight
         row = TaskContext.get().partitionId() << 36
         for batch in text_batches(batches, 1 << 22):
             hashes, bounds = word_hashes(batch.column(2))
-            keys = mixed(hashes).view(np.int64)
+            keys, doc = mixed(hashes).view(np.int64), np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            # Each text's distinct words with how often it has them.
+            order = np.lexsort((keys, doc))
+            keys, doc = keys[order], doc[order]
+            starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])))[: len(keys)])
+            uses, keys, doc = np.diff(np.append(starts, len(keys))), keys[starts], doc[starts]
             at = np.minimum(np.searchsorted(words, keys), max(0, len(words) - 1))
             often = words[at] == keys if len(words) else np.zeros(len(keys), bool)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            total = lambda values: np.bincount(doc[often], values[at[often]], batch.num_rows).astype(float)
+            known, k = at[often], uses[often]
+            total = lambda values: pa.array(np.bincount(doc[often], values, batch.num_rows).astype(float))
             rest = np.flatnonzero(~often)
-            ends = np.searchsorted(rest, bounds).astype(np.int32)
+            ends = np.searchsorted(doc[rest], np.arange(batch.num_rows + 1)).astype(np.int32)
+            rare = pa.StructArray.from_arrays([pa.array(keys[rest]), pa.array(uses[rest].astype(np.int64))], ["word", "uses"])
             yield pa.record_batch(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch.column(0), pa.array(np.diff(bounds) + 1),
-                 pa.array(np.bincount(doc[often], minlength=batch.num_rows)), pa.array(total(np.log10(times + 0.1)), pa.float64()),
-                 pa.array(total(weight), pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rest]))],
+                 total(k), total(k * np.log10(times[known] + 0.1)),
+                 total(log_gamma(k + prior[known]) - log_gamma(prior[known])), pa.ListArray.from_arrays(pa.array(ends), rare)],
                 ["row", "doc_id", "n_tokens", "known", "base", "model", "rest"])
             row += batch.num_rows
 
-    found = staged(source.mapInArrow(score, "row long, doc_id long, n_tokens long, known long, base double, model double, rest array<long>"), "scored-texts")
-    rare = found.select("row", F.explode("rest").alias("word")).join(weights, "word").groupBy("row").agg(
-        F.sum((F.col("times") > 0).cast("long")).alias("more_known"), F.sum(F.log10(F.col("times") + 0.1)).alias("more_base"),
-        F.sum("weight").alias("more_model"))
+    found = staged(source.mapInArrow(
+        score, "row long, doc_id long, n_tokens long, known double, base double, model double, rest array<struct<word: long, uses: long>>"),
+        "scored-texts")
+    prior = CONCENTRATION * F.pow(F.lit(10.0), F.col("weight"))
+    rare = found.select("row", F.inline("rest")).join(weights, "word").groupBy("row").agg(
+        F.sum(F.when(F.col("times") > 0, F.col("uses")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("uses") * F.log10(F.col("times") + 0.1)).alias("more_base"),
+        # A word's first use has the odds `prior`, which may be too small to tell apart from 0 in a sum.
+        F.sum(F.log(F.lit(CONCENTRATION)) + F.col("weight") * float(np.log(10)) + F.when(F.col("uses") > 1, (
+            log_gamma(F.col("uses") + prior, F.log) - log_gamma(1 + prior, F.log))).otherwise(0.0)).alias("more_model"))
     end_times, end_weight = (end["times"], end["weight"]) if end else (0, 0.0)
     sum_of = lambda a, b, c: F.col(a) + F.coalesce(F.col(b), F.lit(0)) + F.lit(c)
+    drawn = log_gamma(F.lit(CONCENTRATION), F.log) - log_gamma(F.col("n_tokens") + CONCENTRATION, F.log)
+    ended = float(np.log(CONCENTRATION) + end_weight * np.log(10))
     return found.drop("rest").join(rare, "row", "left").select(
         "doc_id", (fold(F.col("doc_id"), folds) == held_fold).alias("held_out"), "n_tokens",
         sum_of("known", "more_known", int(end_times > 0)).cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (sum_of("base", "more_base", float(np.log10(end_times + 0.1)))
          - F.col("n_tokens") * float(np.log10(max(n + 0.1 * (distinct + 1), 0.1)))).alias("base_score"),
-        sum_of("model", "more_model", float(end_weight)).alias("score"))
+        ((sum_of("model", "more_model", ended) + drawn) / float(np.log(10))).alias("score"))
 
 
 def text_probabilities_job(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

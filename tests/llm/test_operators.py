@@ -193,8 +193,8 @@ def test_leaks_and_paraphrases_are_found(spark):
 
 
 def test_spelling_sums_over_all_segmentations():
-    pieces = ["▁a", "▁ab", "▁", "b", "c", "bc", "<0x61>", "<0x62>", "<0x63>", "<unk>"]
-    speller = language_model.Speller(pieces, np.arange(1.0, 11.0))
+    pieces = ["▁a", "▁ab", "▁", "b", "c", "bc", "<0x61>", "<0x62>", "<0x63>", "<unk>", "▁A", "B", "bC", "<0x43>"]
+    speller = language_model.Speller(pieces, np.arange(1.0, 15.0))
     first = {b"a": 1.1, b"ab": 2.1, b"": 3.1}
     rest = {b"b": 4.1 + 8.1, b"c": 5.1 + 9.1, b"bc": 6.1, b"a": 7.1}
     words = sum(first.values())
@@ -214,6 +214,23 @@ def test_text_probabilities_of_odd_texts(spark, texts):
     assert all(math.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_repeated_words_draw_on_the_text_itself(spark):
+    """Both for words in the table of frequent ones and for those looked up by the join."""
+    texts = ["", "river", "river river river", "brook", "brook brook brook"] + ["river stone lamp"] * 40
+    docs = docs_of(spark, texts)
+    scores = {r.doc_id: 10**r.score for r in language_model.text_probabilities(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()}
+    weight, end = language_model.CONCENTRATION, scores[0]
+    for once, thrice in ((1, 2), (3, 4)):
+        p = scores[once] * (weight + 1) / weight / end
+        want = p * (1 + weight * p) * (2 + weight * p) * weight * end / ((weight + 1) * (weight + 2) * (weight + 3))
+        assert math.isclose(scores[thrice], want, rel_tol=1e-6)
+
+
+def test_log_gamma():
+    x = np.array([1e-9, 0.3, 1.0, 7.5, 1000.0, 3e7])
+    assert np.allclose(language_model.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-9, atol=1e-9)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     codes = [bytes(row) for row in rng.integers(0, 256, (300, 4), dtype=np.uint8)] + [b"same"] * 40
