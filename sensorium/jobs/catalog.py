@@ -44,6 +44,9 @@ JOBS = {
     "minute_summary": sensor.minute_summary_job,
     "sensor_hourly": sensor.sensor_hourly_job,
     "stale_sensors": sensor.stale_sensors_job,
+    "gauge_alerts": sensor.gauge_alerts_job,
+    "sensor_outliers": sensor.sensor_outliers_job,
+    "daily_refresh": sensor.daily_refresh_job,
     "replay_dedup": messages.replay_dedup_job,
     "unwrap_value": messages.unwrap_value_job,
     "decode_readings": messages.decode_readings_job,
@@ -65,6 +68,7 @@ JOBS = {
     "traffic_feed": traffic.traffic_feed_job,
     "message_scan": streams.message_scan_job,
     "ingest_fanout": streams.ingest_fanout_job,
+    "log_to_dashboard": streams.log_to_dashboard_job,
     "live_snapshot_stream": streams.live_snapshot_stream_job,
     "average_stream": streams.average_stream_job,
     "traffic_window_stream": streams.traffic_window_stream_job,

@@ -9,8 +9,8 @@ from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
-from sensorium.plans import archive, keyed
-from sensorium.plans.storage import work_dir
+from sensorium.plans import archive, daily, keyed
+from sensorium.plans.storage import path_exists, work_dir
 from sensorium.sources.tables import archive_scan, read_table, table_path
 
 
@@ -193,6 +193,27 @@ def sensor_gaps_job(spark: SparkSession, data_dir: str, threshold_seconds: int =
     return ops.sensor_gaps(_archive(spark, data_dir), threshold_seconds)
 
 
+def gauge_alerts_job(spark: SparkSession, data_dir: str, red: float = schemas.BAND_RED) -> DataFrame:
+    return ops.gauge_alerts(_archive(spark, data_dir), red)
+
+
+def sensor_outliers_job(spark: SparkSession, data_dir: str, width: float = 3.0) -> DataFrame:
+    return ops.sensor_outliers(_archive(spark, data_dir), width)
+
+
+def daily_refresh_job(spark: SparkSession, data_dir: str, since="2026-06-15 12:00:00", target: str | None = None) -> DataFrame:
+    """Refresh the daily table at `target` with the readings archived at or after `since`.
+
+    Without a table there, one is first built from the readings archived before.
+    """
+    readings, target = _archive(spark, data_dir), target or work_dir(spark, "daily")
+    new = F.col("ingested_at") >= tm.instant(since)
+    if not path_exists(spark, target):
+        earlier = readings.where(~new)
+        daily.refresh_daily(spark, earlier, earlier, target)
+    return daily.refresh_daily(spark, readings, readings.where(new), target)
+
+
 def approx_daily_sensors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_daily_sensors(_archive(spark, data_dir))
 

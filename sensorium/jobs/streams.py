@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorium import schemas
+from sensorium.functions import time as tm
+from sensorium.operators import readings as ops
+from sensorium.plans import keyed
 from sensorium.plans.storage import work_dir
 from sensorium.sources.tables import stream_table
 from sensorium.streaming import averages, ingest, live, scan, traffic
@@ -14,14 +19,41 @@ def message_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.message_scan(spark, data_dir, f"{base}/out", f"{base}/_checkpoint")
 
 
-def ingest_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str, target: str | None) -> ingest.IngestPaths:
+    """Ingest what the log holds beyond the last run on `target`; by default into a new folder."""
+    paths = ingest.IngestPaths(target or work_dir(spark, "ingest"))
+    ingest.start_ingest(spark, stream_table(spark, data_dir, "sensor_messages"), paths).awaitTermination()
+    return paths
+
+
+def ingest_fanout_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ingest stream end to end; returns the archive it wrote."""
-    paths = ingest.IngestPaths(work_dir(spark, "ingest"))
-    query = ingest.start_ingest(spark, stream_table(spark, data_dir, "sensor_messages"), paths)
-    query.awaitTermination()
+    paths = _ingested(spark, data_dir, target)
     return ingest.read_outputs(spark, paths)["archive"].select(*ingest.ARCHIVE_COLUMNS)
 
 
+def log_to_dashboard_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Ingest the log, store the average of the archive it wrote, and return the dashboard's two messages.
+
+    `as_of` defaults to the newest archived time.  Every table lies under `target`,
+    so the next run goes on where this one stopped.
+    """
+    paths = _ingested(spark, data_dir, target)
+    stored = ingest.read_outputs(spark, paths)
+    average = ops.mean_metrics(stored["archive"]).select(F.lit("0").alias("id"), *schemas.METRICS)
+    average = keyed.store_average(spark, average, f"{paths.base}/average")
+    at = tm.instant(as_of) if as_of is not None else F.timestamp_micros(F.lit(
+        stored["archive"].agg(F.unix_micros(F.max("timestamp"))).first()[0]).cast("long"))
+    current = [
+        stored[m].where((F.col("timestamp") > tm.utc_minute(at)) & (F.col("timestamp") <= at))
+        .agg(F.max_by("value", F.struct("timestamp", "id")).alias(m))
+        for m in schemas.METRICS
+    ]
+    messages = average.select(F.lit("/topic/average").alias("topic"), *schemas.METRICS).unionByName(
+        current[0].join(current[1]).select(F.lit("/topic/data").alias("topic"), *schemas.METRICS))
+    return messages.select("topic", *[F.coalesce(m, F.lit(schemas.METRIC_DEFAULTS[m])).alias(m) for m in schemas.METRICS])
+
+
 def live_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = live.LiveMinuteView(spark, work_dir(spark, "live_minutes"))
     view.run_available(stream_table(spark, data_dir, "reading_archive"))

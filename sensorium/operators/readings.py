@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions.bands import gauge_band
-from sensorium.plans.storage import BROADCAST_ROW_LIMIT, has_at_most, newest_per_key
+from sensorium.plans.storage import BROADCAST_ROW_LIMIT, bounded_broadcast, has_at_most, newest_per_key
 
 
 def arrivals(readings: DataFrame) -> DataFrame:
@@ -324,6 +324,51 @@ def minute_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def gauge_alerts(readings: DataFrame, red: float = schemas.BAND_RED, bucket_seconds: int = 3600) -> DataFrame:
+    """Periods in which a metric of a sensor stayed at or above `red`, from current rows by (timestamp, id).
+
+    Readings of one alert have equally many lower readings before them.  That count is
+    taken inside time buckets first and then summed over the small per-bucket table,
+    so a busy sensor's timeline is never sorted in one task.
+    """
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in schemas.METRICS])
+    rows = (
+        current_rows(readings, ["sensor_id", "timestamp", *schemas.METRICS])
+        .where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("sensor_id", "id", "timestamp", F.inline(values))
+        .where(F.col("value").isNotNull())
+        .withColumn("_bucket", tm.floor_to("timestamp", bucket_seconds))
+    )
+    bucket = ["sensor_id", "metric", "_bucket"]
+    lower = F.count(F.when(F.col("value") < red, 1))
+    counted = rows.withColumn("_lower", lower.over(Window.partitionBy(*bucket).orderBy("timestamp", "id")))
+    at = F.struct("timestamp", "id")
+    runs = counted.where(F.col("value") >= red).groupBy(*bucket, "_lower").agg(
+        F.min(at).alias("_first"), F.max("timestamp").alias("ended"), F.count(F.lit(1)).alias("readings"), F.max("value").alias("peak"))
+    earlier = Window.partitionBy("sensor_id", "metric").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy(*bucket).agg(F.max("_lower").alias("_all")).select(
+        *bucket, F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"))
+    alerts = runs.join(before, bucket).groupBy("sensor_id", "metric", (F.col("_before") + F.col("_lower")).alias("_run")).agg(
+        F.min("_first").alias("_first"), F.max("ended").alias("ended"), F.sum("readings").alias("readings"), F.max("peak").alias("peak"))
+    return alerts.select("sensor_id", "metric", F.col("_first.id").alias("first_id"), F.col("_first.timestamp").alias("started"),
+                         "ended", "readings", "peak")
+
+
+def sensor_outliers(readings: DataFrame, width: float = 3.0) -> DataFrame:
+    """Current readings that lie more than `width` sample deviations off their own sensor's mean, per metric."""
+    rows = current_rows(readings, ["sensor_id", "timestamp", *schemas.METRICS]).where(F.col("sensor_id").isNotNull())
+    usual = rows.groupBy("sensor_id").agg(*[
+        F.struct(F.avg(m).alias("mean"), F.stddev_samp(m).alias("deviation"), (F.min(m) < F.max(m)).alias("varies")).alias(f"_{m}")
+        for m in schemas.METRICS])
+    # One row per sensor; if they are too many to broadcast, adaptive execution splits busy sensors.
+    judged = rows.join(bounded_broadcast(usual), "sensor_id").select("sensor_id", "id", "timestamp", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"_{m}").alias("usual"))
+        for m in schemas.METRICS])))
+    far = F.abs(F.col("value") - F.col("usual.mean")) > width * F.col("usual.deviation")
+    return judged.where(F.col("usual.varies") & far).select(
+        "sensor_id", "metric", "id", "timestamp", "value", "usual.mean", "usual.deviation")
+
+
 def sensor_gaps(readings: DataFrame, threshold_seconds: int = 300, bucket_seconds: int = 3600) -> DataFrame:
     """Silences longer than `threshold_seconds` between a sensor's consecutive distinct readings.
 

@@ -18,6 +18,7 @@ import logging
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,8 +146,10 @@ class VersionedTable:
         self.base = base.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), number: int | None = None) -> str:
+        """Publish `df` as the version `number`, by default the time in milliseconds; the greatest one is current."""
+        number = int(time.time() * 1000) if number is None else number
+        version = f"v{number:015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.base}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -155,13 +158,14 @@ class VersionedTable:
             writer.parquet(path)
         return path
 
+    def versions(self) -> Iterator[tuple[int, str]]:
+        """Number and path of each committed version, newest first."""
+        for name in sorted(child_names(self.spark, self.base), reverse=True):
+            if name.startswith("v") and path_exists(self.spark, f"{self.base}/{name}/_SUCCESS"):
+                yield int(name[1:16]), f"{self.base}/{name}"
+
     def current_version(self) -> str | None:
-        done = [
-            name
-            for name in child_names(self.spark, self.base)
-            if name.startswith("v") and path_exists(self.spark, f"{self.base}/{name}/_SUCCESS")
-        ]
-        return f"{self.base}/{max(done)}" if done else None
+        return next((path for _, path in self.versions()), None)
 
     def read(self) -> DataFrame:
         path = self.current_version()
