@@ -50,7 +50,8 @@ def log_to_dashboard_job(spark: SparkSession, data_dir: str, as_of=None, target:
         for m in schemas.METRICS
     ]
     messages = average.select(F.lit("/topic/average").alias("topic"), *schemas.METRICS).unionByName(
-        current[0].join(current[1]).select(F.lit("/topic/data").alias("topic"), *schemas.METRICS))
+        current[0].unionByName(current[1], allowMissingColumns=True).agg(*[F.max(m).alias(m) for m in schemas.METRICS])
+        .select(F.lit("/topic/data").alias("topic"), *schemas.METRICS))
     return messages.select("topic", *[F.coalesce(m, F.lit(schemas.METRIC_DEFAULTS[m])).alias(m) for m in schemas.METRICS])
 
 
