@@ -4,8 +4,9 @@
    corpus counts in how many passages each occurs and multiplies the passages' Gram
    matrix with a few random vectors.  From that sketch follow the leading singular
    vectors of the TF-IDF passages (a randomised SVD in its single-pass form).
-2. A second pass projects overlapping passages on them and compares each with every
-   benchmark item by cosine.
+2. A second pass projects overlapping passages on them and measures how much of each
+   benchmark item they hold along the item's own direction.  Unlike a cosine, this
+   doesn't sink with what else a passage holds.
 3. Near an item, the longest common subsequence of words decides: nearly all of the
    item in order is a copy.  A smaller part is a paraphrase if the item's answer, or
    its last sentence where it has none, is there too.
@@ -26,8 +27,9 @@ from sensorium.llm.text import LETTER_BYTES, text_batches, texts_of, word_hashes
 
 RANK = 64
 WINDOW_WORDS, STRIDE_WORDS = 48, 16
-COSINE = 0.5
-# Words in a larger part of the items are no terms, and terms in a larger part of the passages weigh nothing.
+# Length that a passage must have along an item's direction, as a part of the item's own.
+LATENT_SHARE = 0.4
+# Words in a larger part of the items are no terms.
 COMMON_SHARE = 0.02
 # Part of an item's distinct terms that a passage must hold to be compared word by word.
 TERM_SHARE = 0.4
@@ -119,7 +121,8 @@ def latent_space(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
     gram, seen = np.zeros((size, rank)), found.index.to_numpy(int)
     gram[seen] = found[[f"y{k}" for k in range(rank)]].to_numpy(float)
     rarity = np.zeros(size)
-    rarity[seen] = np.maximum(np.log(COMMON_SHARE * (1 + passages) / found["times"].to_numpy(float)), 0.01)
+    # The 1 keeps an item in sight that most passages hold.
+    rarity[seen] = 1 + np.log((1 + passages) / found["times"].to_numpy(float))
     # K = A'A with A the TF-IDF passages is close to Y (T'Y)^-1 Y' for Y = K T, and Y is the counts' sketch times rarity.
     weighted, core = gram * rarity[:, None], test.T.astype(float) @ gram
     values, vectors = np.linalg.eigh((core + core.T) / 2)
@@ -191,8 +194,8 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
     space = latent_space(docs, items, rank)
-    unit = lambda rows: rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-    targets = unit(np.stack([space[np.unique(items.term_numbers(words)[1])].sum(axis=0) for words in items.words]))
+    targets = np.stack([space[np.unique(items.term_numbers(words)[1])].sum(axis=0) for words in items.words])
+    targets /= np.maximum((targets**2).sum(axis=1, keepdims=True), 1e-12)
     shared = docs.sparkSession.sparkContext.broadcast((items, space, targets.astype(np.float32)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +205,7 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
         item_terms = np.concatenate([k * len(items.terms) + terms for k, terms in enumerate(terms_of)])
         least = min(2, int(term_counts.min()))
         spans = WINDOW_WORDS // STRIDE_WORDS
+        rows = max(1, (1 << 21) // len(targets))
         for batch in text_batches(batches, 1 << 22):
             words, bounds = word_hashes(batch.column(1), LETTER_BYTES)
             hits, terms = items.term_numbers(words)
@@ -219,8 +223,10 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
                 sums = np.add.reduceat(space[pair % size], first, axis=0)[long]
                 passage, counts = (pair // size)[first][long], np.diff(np.append(first, len(pair)))[long]
                 begins = first[long]
-                for part in range(0, len(sums), 8192):
-                    row, item = np.nonzero(unit(sums[part : part + 8192]) @ targets.T >= COSINE)
+                for part in range(0, len(sums), rows):
+                    row, item = np.nonzero(sums[part : part + rows] @ targets.T >= LATENT_SHARE)
+                    able = counts[part + row] >= TERM_SHARE * term_counts[item]
+                    row, item = row[able], item[able]
                     held = _held_terms(pair % size, begins[part + row], counts[part + row], item, item_terms, size)
                     enough = held >= TERM_SHARE * term_counts[item]
                     for row, item in zip(row[enough].tolist(), item[enough].tolist()):

@@ -192,6 +192,15 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert decontamination.benchmark_leaks(docs_of(spark, docs), benchmark.limit(0)).isEmpty()
 
 
+def test_leaks_that_many_documents_hold(spark):
+    name = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + k).randrange(4000)}" for k in range(n))
+    item = [name(k, 30) for k in range(60)]
+    docs = [f"{name(1000 + k, 60)} {item[0] if k % 3 == 0 else ''} {item[1 + k % 59][:60]} {name(3000 + k, 60)}" for k in range(600)]
+    benchmark = spark.createDataFrame([*enumerate(item)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs_of(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, 0) for k in range(0, 600, 3)}
+
+
 def test_spelling_sums_over_all_segmentations():
     pieces = ["▁a", "▁ab", "▁", "b", "c", "bc", "<0x61>", "<0x62>", "<0x63>", "<unk>", "▁A", "B", "bC", "<0x43>"]
     speller = language_model.Speller(pieces, np.arange(1.0, 15.0))
