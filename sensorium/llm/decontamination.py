@@ -6,7 +6,8 @@
    vectors of the TF-IDF passages (a randomised SVD in its single-pass form).
 2. A second pass projects overlapping passages on them and measures how much of each
    benchmark item they hold along the item's own direction.  Unlike a cosine, this
-   doesn't sink with what else a passage holds.
+   doesn't sink with what else a passage holds.  An item longer than a passage is
+   looked for in parts.
 3. Near an item, the longest common subsequence of words decides: nearly all of the
    item in order is a copy.  A smaller part is a paraphrase if the item's answer, or
    its last sentence where it has none, is there too.
@@ -73,6 +74,18 @@ def benchmark_items(rows: list, answers: list[str | None]) -> Items:
                  np.unique(np.concatenate([specific, *plain])))
 
 
+def _parts(items: Items) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The items in even parts of at most `WINDOW_WORDS` words: each part's item and its terms; every part has some."""
+    of, terms = [], []
+    for item, words in enumerate(items.words):
+        for part in np.array_split(words, -(-len(words) // WINDOW_WORDS)):
+            found = np.unique(items.term_numbers(part)[1])
+            if len(found):
+                of.append(item)
+                terms.append(found)
+    return np.array(of), terms
+
+
 def _runs(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
@@ -159,10 +172,15 @@ def _held_terms(terms: np.ndarray, begins: np.ndarray, counts: np.ndarray, item:
 
 def _leaks(words: np.ndarray, near: np.ndarray, item: np.ndarray, answer: np.ndarray) -> tuple[float, int] | None:
     """The best share of `item` found around the words at `near`, and where, if it is a copy or a paraphrase."""
-    best = None
+    best, done = None, -1
+    # A long item is near at many places in a row; one region serves those within a quarter of its length.
+    reach = len(item) // 4 // STRIDE_WORDS * STRIDE_WORDS
     for start in near.tolist():
+        if start <= done:
+            continue
+        done = start + reach
         first = max(0, start - len(item))
-        region = words[first : start + WINDOW_WORDS + len(item)]
+        region = words[first : done + WINDOW_WORDS + len(item)]
         share = common_subsequence(item, region) / len(item)
         if best is None or share > best[0]:
             told = share >= COPY_SHARE or share >= PARAPHRASE_SHARE and len(answer) and (
@@ -194,15 +212,15 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
     space = latent_space(docs, items, rank)
-    targets = np.stack([space[np.unique(items.term_numbers(words)[1])].sum(axis=0) for words in items.words])
+    part_items, part_terms = _parts(items)
+    targets = np.stack([space[terms].sum(axis=0) for terms in part_terms])
     targets /= np.maximum((targets**2).sum(axis=1, keepdims=True), 1e-12)
-    shared = docs.sparkSession.sparkContext.broadcast((items, space, targets.astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast((items, space, targets.astype(np.float32), part_items, part_terms))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, space, targets = shared.value
-        terms_of = [np.unique(items.term_numbers(words)[1]) for words in items.words]
-        term_counts = np.array([len(terms) for terms in terms_of])
-        item_terms = np.concatenate([k * len(items.terms) + terms for k, terms in enumerate(terms_of)])
+        items, space, targets, part_items, part_terms = shared.value
+        term_counts = np.array([len(terms) for terms in part_terms])
+        item_terms = np.concatenate([k * len(items.terms) + terms for k, terms in enumerate(part_terms)])
         least = min(2, int(term_counts.min()))
         spans = WINDOW_WORDS // STRIDE_WORDS
         rows = max(1, (1 << 21) // len(targets))
@@ -218,7 +236,7 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
             pair = np.unique(np.concatenate([(step - k) * size + terms for k in range(spans)])) if len(hits) else hits
             first = _runs(pair // size)
             long = np.diff(np.append(first, len(pair))) >= least
-            answers: dict[tuple[int, int], list[int]] = {}
+            answers: dict[tuple[int, int], set[int]] = {}
             if long.any():
                 sums = np.add.reduceat(space[pair % size], first, axis=0)[long]
                 passage, counts = (pair // size)[first][long], np.diff(np.append(first, len(pair)))[long]
@@ -229,13 +247,13 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
                     row, item = row[able], item[able]
                     held = _held_terms(pair % size, begins[part + row], counts[part + row], item, item_terms, size)
                     enough = held >= TERM_SHARE * term_counts[item]
-                    for row, item in zip(row[enough].tolist(), item[enough].tolist()):
+                    for row, item in zip(row[enough].tolist(), part_items[item[enough]].tolist()):
                         at = int(passage[part + row])
                         of = int(np.searchsorted(before, at, "right")) - 1
-                        answers.setdefault((of, item), []).append(max(0, (at - int(before[of]) - spans + 1) * STRIDE_WORDS))
+                        answers.setdefault((of, item), set()).add(max(0, (at - int(before[of]) - spans + 1) * STRIDE_WORDS))
             names, out = batch.column(0).to_pylist(), []
             for (of, item), near in answers.items():
-                leak = _leaks(words[bounds[of] : bounds[of + 1]], np.array(near), items.words[item], items.answers[item])
+                leak = _leaks(words[bounds[of] : bounds[of + 1]], np.array(sorted(near)), items.words[item], items.answers[item])
                 if leak:
                     out.append((names[of], items.ids[item], *leak))
             columns = list(zip(*out)) or [[], [], [], []]

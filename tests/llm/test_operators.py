@@ -201,6 +201,15 @@ def test_leaks_that_many_documents_hold(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, 0) for k in range(0, 600, 3)}
 
 
+def test_leaks_of_items_longer_than_a_passage(spark):
+    name = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + k).randrange(4000)}" for k in range(n))
+    item = [name(k, 400 if k < 2 else 30) for k in range(20)]
+    docs = [f"{name(100, 333)} {item[0]} {name(101, 200)}", name(102, 900), " ".join(item[1].split()[:200]), item[1]]
+    benchmark = spark.createDataFrame([*enumerate(item)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs_of(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 0, 1.0), (3, 1, 1.0)}
+
+
 def test_spelling_sums_over_all_segmentations():
     pieces = ["▁a", "▁ab", "▁", "b", "c", "bc", "<0x61>", "<0x62>", "<0x63>", "<unk>", "▁A", "B", "bC", "<0x43>"]
     speller = language_model.Speller(pieces, np.arange(1.0, 15.0))
