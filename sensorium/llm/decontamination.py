@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.text import LETTER_BYTES, text_batches, texts_of, word_hashes
 
-RANK = 64
+# Latent dimensions: at least and at most, and items for each one in between.
+RANK, MOST_RANK, ITEMS_A_RANK = 64, 256, 16
 WINDOW_WORDS, STRIDE_WORDS = 48, 16
 # Length that a passage must have along an item's direction, as a part of the item's own.
 LATENT_SHARE = 0.4
@@ -91,7 +92,7 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
 
 
-def latent_space(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
+def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray:
     """A row per term: its inverse passage frequency times its place in the latent space."""
     size = len(items.terms)
     rank = min(rank, size)
@@ -189,13 +190,13 @@ def _leaks(words: np.ndarray, near: np.ndarray, item: np.ndarray, answer: np.nda
     return best
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int | None = None) -> DataFrame:
     """Pairs of a document and a benchmark item whose text it holds: `doc_id, item_id, share, at_word`.
 
     `share` is the part of the item's words found in order and `at_word` the first
     word of the passage.  `benchmark(item_id, text)` may have an `answer` column.  It
     is the query set, so it is read on the driver and compared in blocks of
-    `ITEMS_AT_ONCE`.  Null or empty texts on either side match nothing.
+    `ITEMS_AT_ONCE`.  Without `rank`, the latent space grows with the block.  Null or empty texts on either side match nothing.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer).distinct().orderBy("item_id", "text").collect()
@@ -207,11 +208,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) ->
     return found
 
 
-def _block_leaks(docs: DataFrame, items: Items, rank: int) -> DataFrame:
+def _block_leaks(docs: DataFrame, items: Items, rank: int | None) -> DataFrame:
     schema = "doc_id long, item_id long, share double, at_word long"
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
-    space = latent_space(docs, items, rank)
+    space = latent_space(docs, items, rank or min(MOST_RANK, max(RANK, len(items.ids) // ITEMS_A_RANK)))
     part_items, part_terms = _parts(items)
     targets = np.stack([space[terms].sum(axis=0) for terms in part_terms])
     targets /= np.maximum((targets**2).sum(axis=1, keepdims=True), 1e-12)
