@@ -48,6 +48,11 @@ SIDE_NAMES = re.compile(
     r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
+# Where an article begins, and what is no text in a page's source.
+ARTICLE = re.compile(r"<(?:article|main)(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I)
+NO_TEXT = re.compile(r"<!--.*?-->|<(script|style|head)\b.*?</\1\s*>|<[^>]*>|\s+", re.S | re.I)
+
+
 @dataclass
 class Slot:
     """What one structural path holds on a page."""
@@ -55,6 +60,25 @@ class Slot:
     text: list[str] = field(default_factory=list)
 
 
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+
+
+def _wraps_content(page: str, name: str, at: int) -> bool:
+    """Whether the element `name` whose content begins at `at` holds the page's article, or else most of its text."""
+    end, depth = len(page), 1
+    for tag in re.compile(rf"<(/?){name}(?=[\s/>])", re.I).finditer(page, at):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            end = tag.start()
+            break
+    article = next((m.start() for m in ARTICLE.finditer(page) if not SIDE_NAMES.search(_names(m[1]))), None)
+    if article is not None:
+        return at <= article < end
+    size = lambda part: len(NO_TEXT.sub("", part))
+    return size(page[at:end]) >= KEPT_TEXT * max(1, size(page))
+
+
 def _events(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """(kind, name, value, side) for texts, block breaks and containers, with the container path as value."""
     stack: list[tuple[str, str, bool]] = []
@@ -82,10 +106,16 @@ def _events(page: str) -> Iterator[tuple[str, str, str, bool]]:
             if name in BLOCKS:
                 yield "break", path, "", side
             if name in CONTAINERS or name in SIDE_TAGS:
-                names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3]))
+                names = _names(match[3])
                 inside = any(open_name in ("article", "main") for open_name, _, _ in stack)
-                side = side or name in SIDE_TAGS or name == "header" and not inside or (
-                    name not in ("html", "body", "main", "article") and bool(SIDE_NAMES.search(names)))
+                if not side and name == "header":
+                    side = not inside
+                elif not side and (name == "form" or name not in SIDE_TAGS):
+                    named = name not in ("html", "body", "main", "article") and bool(SIDE_NAMES.search(names))
+                    # Layouts and page-wide forms have such names too.
+                    side = (name == "form" or named) and (inside or not _wraps_content(page, name, at))
+                else:
+                    side = True
                 path = f"{path}/{name}" + (f".{'.'.join(sorted(names.split()))}" if names else "")
                 stack.append((name, path, side))
                 yield "open", path, "", side

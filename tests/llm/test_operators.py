@@ -107,6 +107,16 @@ def test_template_finds_the_content_without_an_article(spark):
     assert found == {k: prose(k, 40) for k in range(6)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='layout with-sidebar'><nav>Menu</nav><article><h1>Title</h1><p>{0}</p></article><div class=sidebar>More</div></div></body>",
+    "<body><form id='aspnetForm'><div class=menu>Menu</div><div class=text><h1>Title</h1><p>{0}</p></div></form></body>",
+    "<body><article><header class='entry-header'><h1>Title</h1></header><p>{0}</p><form>Your mail</form></article></body>"])
+def test_wrappers_and_article_headers_are_content(spark, page):
+    rows = [(k, "https://d.example/", page.format(prose(k, 40))) for k in range(4)]
+    found = {r.page_id: r.text for r in html_extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title\n\n{prose(k, 40)}" for k in range(4)}
+
+
 def test_maximal_segments_match_their_definition():
     for seed in range(40):
         rng = np.random.default_rng(seed)
