@@ -88,7 +88,8 @@ def with_members(df: DataFrame, value="value") -> DataFrame:
     return staged.withColumn("_members", F.when(single, F.try_variant_get(F.get("_elements", F.lit(0)), "$", "map<string,variant>")))
 
 
-def decode_columns(df: DataFrame, value="value", key="key", missing: float | None = 0.0) -> DataFrame:
+def decode_columns(df: DataFrame, value="value", key="key", missing: float | None = 0.0,
+                   other_fields: bool = False) -> DataFrame:
     """Add the decoded reading and a rejection reason to every row of `df`.
 
     Added columns: `payload` (the value as text), `reason` (null when the payload
@@ -96,6 +97,7 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
     bad_timestamp, the first that applies) and `reading`, a struct of `id`,
     `temperature`, `humidity`, `timestamp` (null fields for rejected rows) and
     `sensor_id` (the key read as a decimal integer).  The input columns are kept.
+    With `other_fields`, unknown members are passed over instead of rejected.
     """
     parsed = with_members(df, value).withColumn("payload", payload_text(value))
     m = F.col("_members")
@@ -109,7 +111,7 @@ def decode_columns(df: DataFrame, value="value", key="key", missing: float | Non
     }
     typed = types.withColumns(
         {f"_s_{k}": texts[k] for k in schemas.PAYLOAD_KEYS}
-        | {"_keys_ok": F.size(F.array_except(F.map_keys(m), F.array(*map(F.lit, schemas.PAYLOAD_KEYS)))) == 0}
+        | {"_keys_ok": F.lit(other_fields) | (F.size(F.array_except(F.map_keys(m), F.array(*map(F.lit, schemas.PAYLOAD_KEYS)))) == 0)}
     )
 
     def absent(k: str) -> Column:

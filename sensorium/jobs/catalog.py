@@ -69,6 +69,12 @@ JOBS = {
     "message_scan": streams.message_scan_job,
     "ingest_fanout": streams.ingest_fanout_job,
     "log_to_dashboard": streams.log_to_dashboard_job,
+    "reject_replay": streams.reject_replay_job,
+    "archive_cutover": streams.archive_cutover_job,
+    "fleet_health": streams.fleet_health_job,
+    "checkpoint_resume": streams.checkpoint_resume_job,
+    "ingest_compact": streams.ingest_compact_job,
+    "ingest_audit": streams.ingest_audit_job,
     "live_snapshot_stream": streams.live_snapshot_stream_job,
     "average_stream": streams.average_stream_job,
     "traffic_window_stream": streams.traffic_window_stream_job,

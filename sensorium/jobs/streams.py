@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium import schemas
 from sensorium.functions import time as tm
-from sensorium.operators import readings as ops
+from sensorium.operators import health, readings as ops
 from sensorium.plans import keyed
-from sensorium.plans.storage import work_dir
-from sensorium.sources.tables import stream_table
-from sensorium.streaming import averages, ingest, live, scan, traffic
+from sensorium.plans.storage import child_names, work_dir
+from sensorium.sources.tables import read_table, stream_folder, stream_table
+from sensorium.streaming import averages, compaction, cutover, ingest, live, replay, scan, traffic
 
 
 def message_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,27 @@ def ingest_fanout_job(spark: SparkSession, data_dir: str, target: str | None = N
     return ingest.read_outputs(spark, paths)["archive"].select(*ingest.ARCHIVE_COLUMNS)
 
 
+def reject_replay_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the log, then recover what was rejected for an unknown field; returns the recovered readings."""
+    return replay.replay_rejects(spark, _ingested(spark, data_dir, target)).select(*ingest.ARCHIVE_COLUMNS)
+
+
+def archive_cutover_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Both older archives and the log in one archive at `target`, its average stored as row "0"; returns it by day."""
+    paths = _ingested(spark, data_dir, target)
+    cutover.load_legacy(spark, paths, read_table(spark, data_dir, "legacy_archive"))
+    cutover.load_readings(spark, paths, read_table(spark, data_dir, "reading_archive"))
+    archive = ingest.archived_rows(spark, paths)
+    keyed.store_average(spark, ops.mean_metrics(archive).select(F.lit("0").alias("id"), *schemas.METRICS), f"{paths.base}/average")
+    return cutover.daily_sources(archive)
+
+
+def fleet_health_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the log into the tables at `target`, then report each sensor from them."""
+    stored = ingest.read_outputs(spark, _ingested(spark, data_dir, target))
+    return health.fleet_health(stored["archive"], stored["rejects"])
+
+
 def log_to_dashboard_job(spark: SparkSession, data_dir: str, as_of=None, target: str | None = None) -> DataFrame:
     """Ingest the log, store the average of the archive it wrote, and return the dashboard's two messages.
 
@@ -55,6 +78,65 @@ def log_to_dashboard_job(spark: SparkSession, data_dir: str, as_of=None, target:
     return messages.select("topic", *[F.coalesce(m, F.lit(schemas.METRIC_DEFAULTS[m])).alias(m) for m in schemas.METRICS])
 
 
+LOG_FILES = 3
+
+
+def resumed_ingest(spark: SparkSession, log: str, paths: ingest.IngestPaths, between=lambda paths: None) -> None:
+    """Ingest the files of the folder `log` one at a time, stop after the first, call `between`, and go on.
+
+    A file stream may take them in any order; the result does not depend on it.
+    """
+    files = lambda: stream_folder(spark, log, schemas.ENVELOPE, max_files_per_trigger=1)
+    first = ingest.start_ingest(spark, files(), paths, trigger={"processingTime": "1 second"})
+    while first.isActive and first.lastProgress is None:
+        time.sleep(0.1)
+    first.stop()
+    between(paths)
+    ingest.start_ingest(spark, files(), paths).awaitTermination()
+
+
+def log_files(spark: SparkSession, data_dir: str, path: str) -> str:
+    """The message log as a few files by broker time, all written by one job."""
+    read_table(spark, data_dir, "sensor_messages").repartitionByRange(LOG_FILES, "timestamp").write.parquet(path)
+    return path
+
+
+def checkpoint_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of an ingest stream that was stopped part-way and resumed."""
+    base = work_dir(spark, "checkpoint_resume")
+    paths = ingest.IngestPaths(f"{base}/out")
+    resumed_ingest(spark, log_files(spark, data_dir, f"{base}/log"), paths)
+    return ingest.read_outputs(spark, paths)["archive"].select(*ingest.ARCHIVE_COLUMNS)
+
+
+def ingest_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed tables as stored, compacted between two micro-batches and at the end."""
+    base = work_dir(spark, "ingest_compact")
+    paths = ingest.IngestPaths(f"{base}/out")
+    resumed_ingest(spark, log_files(spark, data_dir, f"{base}/log"), paths, lambda paths: compaction.compact(spark, paths))
+    compaction.compact(spark, paths)
+    return compaction.stored_metrics(spark, paths)
+
+
+def ingest_audit_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Let the log arrive week by week (from Monday, UTC), one micro-batch each, and return the stream's audit table.
+
+    The log is read once to be split by week; each week's rows then land in the folder
+    that the stream watches.
+    """
+    paths = ingest.IngestPaths(target or work_dir(spark, "ingest_audit"))
+    log = read_table(spark, data_dir, "sensor_messages")
+    # 1970-01-05 was a Monday.
+    week = F.floor(F.datediff(tm.utc_day("timestamp"), F.lit("1970-01-05").cast("date")) / 7)
+    base = work_dir(spark, "log_weeks")
+    split, landing = f"{base}/split", f"{base}/landing"
+    log.withColumn("week", week).write.partitionBy("week").parquet(split)
+    for number in sorted(int(name.removeprefix("week=")) for name in child_names(spark, split) if name.startswith("week=")):
+        spark.read.schema(schemas.ENVELOPE).parquet(f"{split}/week={number}").write.mode("append").parquet(landing)
+        ingest.start_ingest(spark, stream_folder(spark, landing, schemas.ENVELOPE), paths).awaitTermination()
+    return ingest.read_outputs(spark, paths)["audit"].select("batch_id", *ingest.AUDIT.names[:-1])
+
+
 def live_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = live.LiveMinuteView(spark, work_dir(spark, "live_minutes"))
     view.run_available(stream_table(spark, data_dir, "reading_archive"))

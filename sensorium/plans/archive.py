@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from sensorium import schemas
 from sensorium.functions.time import instant, utc_day
 from sensorium.operators.readings import conform_legacy
-from sensorium.plans.storage import VersionedTable, date_layout, path_exists, timestamp_micros
+from sensorium.plans.storage import VersionedTable, date_layout, owned_by_stream, path_exists, timestamp_micros
 
 ARCHIVE_WITH_DATE = T.StructType(schemas.ARCHIVE.fields + [T.StructField("event_date", T.DateType())])
 
@@ -83,11 +83,11 @@ def append_to_archive(spark: SparkSession, records: DataFrame, path: str) -> Non
 
     Records already in the archive are skipped, so a replayed batch adds nothing;
     only the archive's partitions of the batch's event dates are read for that
-    check.  A folder written by a streaming file sink is refused: its
-    readers follow the sink's `_spark_metadata` log and would never see a batch
-    append.
+    check.  A folder that a stream writes is refused: readers of a file sink follow its
+    own log and would never see a batch append, and the ingest stream partitions its
+    archive in another way.
     """
-    if path_exists(spark, f"{path}/_spark_metadata"):
+    if owned_by_stream(spark, path):
         raise ValueError(f"{path} is owned by a streaming writer; append through its stream instead")
     rows = with_event_date(records).select(*[f.name for f in LOG_ARCHIVE.fields])
     rows = rows.dropDuplicates(["topic", "partition", "offset"])

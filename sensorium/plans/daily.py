@@ -6,8 +6,6 @@ included, and replaces exactly those partitions.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ def refresh_daily(spark: SparkSession, readings: DataFrame, added: DataFrame, pa
     rows = readings.where(tm.utc_day("timestamp").isin(days))
     if days:
         # The plain bounds on the time let the scan skip row groups.
-        first, end = tm.instant(f"{min(days)} 00:00:00"), tm.instant(f"{max(days) + timedelta(days=1)} 00:00:00")
-        rows = rows.where((F.col("timestamp") >= first) & (F.col("timestamp") < end))
+        first, last = tm.instant(f"{min(days)} 00:00:00"), tm.instant(f"{max(days)} 23:59:59.999999")
+        rows = rows.where(F.col("timestamp").between(first, last))
     after = checkpointed(ops.daily_averages(rows))
     before = after.limit(0)
     if path_exists(spark, path):

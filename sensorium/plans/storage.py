@@ -84,6 +84,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+OWNER_MARK = "_stream_owner"
+
+
+def claim_for_stream(spark: SparkSession, path: str) -> None:
+    """Mark the table folder at `path` as written by a stream; readers don't see the mark."""
+    fs, mark = _fs(spark, f"{path}/{OWNER_MARK}")
+    if not fs.exists(mark):
+        fs.create(mark, True).close()
+
+
+def owned_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes the folder, by its mark or by the log of Spark's own file sink."""
+    return any(path_exists(spark, f"{path}/{name}") for name in (OWNER_MARK, "_spark_metadata"))
+
+
 @contextmanager
 def timestamp_micros(spark: SparkSession):
     """Write Parquet timestamps as TIMESTAMP_MICROS (with min/max statistics) instead of INT96.
