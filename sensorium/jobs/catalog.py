@@ -78,4 +78,9 @@ JOBS = {
     "live_snapshot_stream": streams.live_snapshot_stream_job,
     "average_stream": streams.average_stream_job,
     "traffic_window_stream": streams.traffic_window_stream_job,
+    "silence_alert_stream": streams.silence_alert_stream_job,
+    "nearest_sites": traffic.nearest_sites_job,
+    "traffic_levels": traffic.traffic_levels_job,
+    "reading_lookup": sensor.reading_lookup_job,
+    "period_sketches": sensor.period_sketches_job,
 }

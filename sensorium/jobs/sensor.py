@@ -9,7 +9,7 @@ from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
-from sensorium.plans import archive, daily, keyed
+from sensorium.plans import archive, daily, keyed, lookup, summaries
 from sensorium.plans.storage import path_exists, work_dir
 from sensorium.sources.tables import archive_scan, read_table, table_path
 
@@ -292,3 +292,20 @@ def first_arrivals(readings: DataFrame, n: int = 10) -> DataFrame:
         if stats["arrivals"] >= n or stats["rows"] < k:
             return top.dropDuplicates(["seq"]).orderBy("seq").limit(n)
         k *= 2
+
+
+def reading_lookup_job(spark: SparkSession, data_dir: str, ids: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """All arrivals of a few reading ids, by default the ten least, found by the index of a stored archive."""
+    readings, path = _archive(spark, data_dir), target or work_dir(spark, "indexed_archive")
+    if not path_exists(spark, path):
+        lookup.write_indexed(spark, readings, path)
+    if ids is None:
+        ids = [row.id for row in readings.groupBy("id").agg(F.lit(1)).orderBy("id").limit(10).collect()]
+    return lookup.find(spark, path, ids)
+
+
+def period_sketches_job(spark: SparkSession, data_dir: str, days: int = 7, target: str | None = None) -> DataFrame:
+    """Fleet figures of the `days` up to each date, from daily summaries that are brought up to date first."""
+    path = target or work_dir(spark, "daily_summaries")
+    summaries.add_readings(spark, _archive(spark, data_dir), path)
+    return summaries.periods(spark, path, days)

@@ -13,7 +13,7 @@ from sensorium.operators import health, readings as ops
 from sensorium.plans import keyed
 from sensorium.plans.storage import child_names, work_dir
 from sensorium.sources.tables import read_table, stream_folder, stream_table
-from sensorium.streaming import averages, compaction, cutover, ingest, live, replay, scan, traffic
+from sensorium.streaming import averages, compaction, cutover, ingest, live, replay, scan, silence, traffic
 
 
 def message_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,12 @@ def live_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+def silence_alert_stream_job(spark: SparkSession, data_dir: str, threshold_seconds: int = 6 * 3600, target: str | None = None) -> DataFrame:
+    """Silences of more than `threshold_seconds` between a sensor's arrivals, or since its last one."""
+    base = target or work_dir(spark, "silence_alarms")
+    return silence.run_silence_alarms(spark, stream_table(spark, data_dir, "reading_archive"), base, threshold_seconds)
+
+
 def average_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "average_stream")
     return averages.run_average_stream(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorium.operators import nearest
 from sensorium.operators import traffic as ops
 from sensorium.sources.tables import read_table
 
@@ -65,3 +66,12 @@ def approx_route_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_feed_job(spark: SparkSession, data_dir: str, as_of="2026-06-15 12:00:00",
                      lookback_seconds: int = 120) -> DataFrame:
     return ops.traffic_feed(_positions(spark, data_dir), _pois(spark, data_dir), as_of, lookback_seconds)
+
+
+def nearest_sites_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The `k` nearest points of interest of every position report."""
+    return nearest.nearest_sites(_positions(spark, data_dir), _pois(spark, data_dir), k)
+
+
+def traffic_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.traffic_levels(_positions(spark, data_dir))

@@ -203,6 +203,21 @@ def traffic_daily(positions: DataFrame) -> DataFrame:
     )
 
 
+def traffic_levels(positions: DataFrame) -> DataFrame:
+    """Reports and distinct vehicles by UTC day, route and type, and by every combination of these, in one pass.
+
+    `level` names the columns that a row is grouped by, so an undated report's null day
+    differs from a total over days.  Each vehicle's reports are counted first; only
+    these counts are repeated for the eight levels.
+    """
+    by = ["day", "route_id", "vehicle_type"]
+    counted = positions.groupBy(tm.utc_day("timestamp").alias("day"), *by[1:], "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    chosen = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    levels = counted.cube(*by).agg(chosen.alias("level"), F.sum("n").alias("reports"), F.countDistinct("vehicle_id").alias("vehicles"))
+    # An empty table still has a grand total.
+    return levels.where("reports > 0").select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *by, "reports", "vehicles")
+
+
 def approx_route_vehicles(positions: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Estimated distinct vehicles per route and UTC hour.
 
