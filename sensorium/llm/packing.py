@@ -4,12 +4,16 @@ Documents are tokenised and end with a separator; only those longer than a
 sequence are cut.  Each task packs its own pieces with best-fit decreasing and is
 done with every bin that is nearly full.  Underfull bins go on as items of their
 own: groups of tasks merge theirs, then groups of groups, until one round is left.
-Later rounds see a few short rows per task, never the pieces.
+
+Best fit leaves a group at most one bin that is half full or less, and every later merge
+needs such a bin.  So a group carries on that bin and its roomiest others, as many as
+there are groups; its remaining bins could not be needed.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm.tables import staged
@@ -52,13 +56,18 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
+# Words of letters and digits that are the same before and after composing characters.
+PLAIN_WORD = re.compile("([0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+
+
 def _stem(word: bytes) -> tuple[bytes, bytes]:
-    """The word in lower case without one closing comma or full stop, and that mark.
+    """A plain word in lower case and its closing comma or full stop; any other word as it is.
 
-    The vocabulary ignores case and always parts letters and digits from marks.
+    The vocabulary ignores case and always parts letters and digits from marks.  But it
+    composes characters first, and knows special strings only as they are written.
     """
-    word = word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in (b",", b".") and word[-2:-1].isalnum() else (word, b"")
+    plain = PLAIN_WORD.fullmatch(word.decode("utf-8", "replace"))
+    return (plain[1].lower().encode(), plain[2].encode()) if plain else (word, b"")
 
 
 @lru_cache(maxsize=2)
@@ -80,7 +89,7 @@ def _encoder(definition: str):
         split = [text.split() for text in texts]
         new = {word: _stem(word) for word in {word for words in split for word in words}.difference(known)}
         stems = list({stem for stem, _ in new.values()}.union(mark for _, mark in new.values()).difference(known))
-        found = tokenizer.encode_batch_fast([stem.decode() for stem in stems], add_special_tokens=False)
+        found = tokenizer.encode_batch_fast([stem.decode("utf-8", "replace") for stem in stems], add_special_tokens=False)
         extra = {stem: np.array(x.ids, "<u4").tobytes() for stem, x in zip(stems, found)}
         ids = lambda part: known[part] if part in known else extra[part]
         extra |= {word: ids(stem) + ids(mark) for word, (stem, mark) in new.items() if word not in extra}
@@ -160,6 +169,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
     sequence start at 0 and leave no gap.  Repeated rows are packed each for itself.
     """
     placed = staged(pieces(docs, tokenizer_path, capacity), "pieces")
+    roomiest = Window.partitionBy("team").orderBy("size", "bin")
     sizes = placed.groupBy("bin").agg(F.sum("length").alias("size"))
     room = max(1, int(capacity * NEARLY_FULL))
     # A task's bins begin at its number times 2^36, so neighbouring tasks form a team.
@@ -179,7 +189,8 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
         if teams <= 1:
             break
         filled = under.join(step, "bin").groupBy("into").agg(F.sum("size").alias("size"), F.first("team").alias("team"))
-        under = staged(filled.where(F.col("size") < capacity - room).withColumnRenamed("into", "bin"), "underfull")
+        under = filled.where(F.col("size") < capacity - room).withColumnRenamed("into", "bin")
+        under = staged(under.withColumn("n", F.row_number().over(roomiest)).where(F.col("n") <= teams + 1).drop("n"), "underfull")
     return placed.join(moves, "bin", "left").select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         F.coalesce("into", "bin").alias("sequence_id"),

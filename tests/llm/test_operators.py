@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -151,16 +152,24 @@ def test_classifiers_without_labels(spark, texts):
     assert quality.quality(docs, none).where("predicted = 1").count() == len(texts)
 
 
+ODD_WORDS = ["<|ENDOFTEXT|>", "<|endoftext|>", "<|startoftext|>.", "W\u030a", "W\u030a,", "ΣΑΣ.", "İstanbul", "ﬁ.", "it's.", "DON'T,", "x²,", "ÀÉ.", "a\u00a0B", "日本.",
+             "e\u0301,", "µ.", "1234.", "A1b2,", "...", ",", "_a.", "\u1e9e", "ª,", "K\u0307"]
+
+
 def test_packing_is_a_gapless_round_trip(spark, texts):
     from tokenizers import Tokenizer
 
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    texts = [*texts, "It's THE end... a,b <|endoftext|> ÀÉ, x²."] + [prose(k, 30 + k) for k in range(40)]
+    rng = random.Random(8)
+    letters = [chr(c) for c in (*range(33, 127), *range(0xC0, 0x250), *range(0x300, 0x320), 0x85, 0x2028, 0x3A3, 0x1F600)]
+    unicode = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 6))) for _ in range(60)) for _ in range(30)]
+    texts = [*texts, "It's THE end... a,b <|endoftext|> ÀÉ, x²."] + [prose(k, 30 + k) for k in range(40)] + [" ".join(ODD_WORDS), *ODD_WORDS, *unicode]
     rows = packing.packed(docs_of(spark, texts).repartition(9), path, capacity=256).collect()
     ids = [[*x.ids, 0] for x in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     for doc, want in enumerate(ids):
-        parts = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == doc)
-        assert parts == [(k, at, min(256, len(want) - at)) for k, at in enumerate(range(0, len(want), 256))]
+        parts = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == doc)
+        assert parts == [(k, at, min(256, len(want) - at), zlib.crc32(np.array(want[at : at + 256], "<u4").tobytes()))
+                         for k, at in enumerate(range(0, len(want), 256))], texts[doc]
     by_sequence = {}
     for r in sorted(rows, key=lambda r: r.offset):
         assert r.offset == by_sequence.get(r.sequence_id, 0)
@@ -169,6 +178,18 @@ def test_packing_is_a_gapless_round_trip(spark, texts):
     assert len(by_sequence) <= 1.1 * sum(map(len, ids)) / 256 + 1
 
 
+def test_late_merges_take_few_bins(spark, monkeypatch):
+    """Texts of more than half a sequence, which can't share one, and a few short ones that fill them up."""
+    texts = [prose(k, 70) for k in range(300)] + ["river stone"] * 40
+    sizes = []
+    merged = packing._merged
+    monkeypatch.setattr(packing, "_merged", lambda bins, capacity: sizes.append(bins.count()) or merged(bins, capacity))
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    rows = packing.packed(docs_of(spark, texts).repartition(70), path, capacity=200).collect()
+    assert len(sizes) == 3 and sizes[0] > 200 and sizes[1] <= 9 * 10 and sizes[2] <= 2 * 3
+    assert len({r.sequence_id for r in rows}) == 300
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).select(*[(F.shiftright("id", 3 * k) % 8).cast("int").alias(f"x{k}") for k in range(3)])
     path = [r for r in cells.select("*", hilbert_shards.hilbert_index([F.col(f"x{k}") for k in range(3)], 3).alias("at")).orderBy("at").collect()]
