@@ -36,7 +36,8 @@ CONCENTRATION = 1000.0
 # A word is frequent if it makes up one in so many training tokens; there can't be more of them.
 MAX_FREQUENT = 1 << 20
 _COUNTED_WORDS = 1 << 20
-_LONGEST_PIECE = 24
+# Longer words are spelled one by one, along the pieces that match; shorter ones many at a time.
+_LONG_WORD = 64
 _SPACE = "▁"
 END = b""
 
@@ -102,8 +103,12 @@ class Speller:
             rest[byte] = rest.get(byte, 0) + count
         onward = sum(rest.values()) + words
         self.stop = float(np.log(words / onward))
-        self.first = self._table({k: v / words for k, v in first.items() if len(k) <= _LONGEST_PIECE})
-        self.rest = self._table({k: v / onward for k, v in rest.items() if len(k) <= _LONGEST_PIECE})
+        self.first_shares = {k: v / words for k, v in first.items()}
+        self.rest_shares = {k: v / onward for k, v in rest.items()}
+        self.first, self.rest = self._table(self.first_shares), self._table(self.rest_shares)
+        self.lengths = sorted({len(k) for k in (*first, *rest) if k})
+        # Beginnings of pieces: no longer piece matches where the text leaves them.
+        self.beginnings = {k[:n] for k in rest for n in range(1, len(k) + 1)}
 
     @staticmethod
     def _table(shares: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -129,8 +134,11 @@ class Speller:
         from sensorium.llm.text import substring_hashes
 
         result = np.empty(len(words))
-        lengths = np.array([len(word) for word in words])
+        lengths = np.array([len(word) for word in words], np.int64)
+        for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
+            result[i] = self._long_word(words[i])
         order = np.argsort(lengths, kind="stable")
+        order = order[lengths[order] <= _LONG_WORD]
         start = 0
         while start < len(order):
             # Words of like length go together, fewer of them the longer they are.
@@ -144,7 +152,9 @@ class Speller:
             for end in range(1, ways.shape[1]):
                 own = np.flatnonzero(size >= end)
                 total = np.full(len(own), -np.inf)
-                for length in range(1, min(end, _LONGEST_PIECE) + 1):
+                for length in self.lengths:
+                    if length > end:
+                        break
                     hashes = hashed(own, end - length, end)
                     total = np.logaddexp(total, ways[own, end - length] + self._look_up(self.rest, hashes))
                     if length == end:
@@ -155,6 +165,35 @@ class Speller:
         return result
 
 
+    def _long_word(self, word: bytes) -> float:
+        """The same for one word, in time that grows with its length.
+
+        Sums are kept in proportion to the greatest recent one, so they neither vanish
+        nor overflow.
+        """
+        longest = self.lengths[-1]
+        ways = [0.0] * (len(word) + longest + 1)
+        ways[0] = self.first_shares.get(b"", 0.0)
+        for piece in (word[:n] for n in self.lengths):
+            ways[len(piece)] = self.first_shares.get(piece, 0.0)
+        scale, shares, beginnings = 0.0, self.rest_shares, self.beginnings
+        for at in range(len(word)):
+            if at % 32 == 0:
+                top = max(ways[at : at + longest + 1])
+                if not top:
+                    return -np.inf
+                scale += np.log(top)
+                ways[at : at + longest + 1] = [way / top for way in ways[at : at + longest + 1]]
+            if not ways[at]:
+                continue
+            end = at + 1
+            while (piece := word[at:end]) in beginnings and end <= len(word):
+                if piece in shares:
+                    ways[end] += ways[at] * shares[piece]
+                end += 1
+        return float(np.log(ways[len(word)]) + scale + self.stop) if ways[len(word)] else -np.inf
+
+
 def _speller(words: DataFrame, vocabulary_path: str) -> Speller:
     """The vocabulary's pieces weighted by how often they occur in the distinct training words."""
     import sentencepiece
@@ -174,7 +213,7 @@ def _speller(words: DataFrame, vocabulary_path: str) -> Speller:
         used = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(used), pa.array(totals[used])], ["piece", "times"])
 
-    seen = words.where("times > 0 and length(word) between 1 and 200").select("word")
+    seen = words.where("times > 0 and length(word) > 0").select("word")
     found = seen.mapInArrow(count, "piece long, times long").groupBy("piece").agg(F.sum("times").alias("times")).toPandas()
     counts = np.zeros(model.get_piece_size())
     counts[found["piece"].to_numpy(int)] = found["times"].to_numpy(float)

@@ -7,7 +7,9 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -257,6 +259,38 @@ def test_spelling_sums_over_all_segmentations():
         assert math.isclose(speller.log_probability([word, b"b"])[0], math.log(want), rel_tol=1e-9)
 
 
+def test_long_words_are_spelled_in_linear_time():
+    rng = random.Random(4)
+    pieces = ["▁", "▁ab", "<0x61>", "<0x62>", "<0x63>", "abc", "a" * 45, "bc", "cab"]
+    speller = language_model.Speller(pieces, np.arange(1.0, 10.0))
+    for size in (65, 100, 180):
+        word = ("".join(rng.choices("abc", k=size)) + "a" * 50).encode()
+        ways = [speller.first_shares[b""]] + [0.0] * len(word)  # of ending at each byte, with exact sums
+        for end in range(1, len(word) + 1):
+            ways[end] = speller.first_shares.get(word[:end], 0.0) + math.fsum(
+                ways[end - len(p)] * share for p, share in speller.rest_shares.items() if p and word[:end].endswith(p) and len(p) <= end)
+        assert math.isclose(speller.log_probability([word])[0], math.log(ways[-1]) + speller.stop, rel_tol=1e-9)
+    short = b"abcab" * 12  # the same either way
+    assert math.isclose(speller.log_probability([short])[0], speller._long_word(short), rel_tol=1e-9)
+    start = time.monotonic()
+    assert math.isfinite(speller.log_probability([b"abca" * 250_000])[0])
+    assert time.monotonic() - start < 30
+
+
+def test_base_scores_equal_their_formula(spark, texts):
+    texts = [*texts, "data:image/png;base64," + "Qk0x" * 5000, *[prose(k, 20) for k in range(30)]]
+    rows = {r.doc_id: r for r in language_model.text_probabilities(docs_of(spark, texts), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()}
+    held = lambda i: zlib.crc32(str(i).encode()) % 10 == 0
+    words = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    counts = Counter(w for i, own in enumerate(words) if not held(i) for w in own)
+    total = counts.total()
+    for i, own in enumerate(words):
+        want = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        r = rows[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held(i), len(own), sum(counts[w] > 0 for w in own), total)
+        assert math.isclose(r.base_score, want, rel_tol=1e-9)
+
+
 def test_text_probabilities_of_odd_texts(spark, texts):
     rows = language_model.text_probabilities(docs_of(spark, texts), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len((t or "").encode().split()) + 1 for i, t in enumerate(texts)}
