@@ -1,202 +1,269 @@
 """Main text of web pages by template deduction over the pages of a host.
 
-Pages of a host are made from a template filled with data.  Its structural tokens
-(containers with their classes, named by the path to them) show it:
+Pages of a host are made from a template filled with data.  Their tokens show it: the
+containers, named by the tags and classes on the way to them, and the blocks of text.
 
 1. Tokens with the same occurrence vector over the host's pages form an equivalence
-   class.  A vector is kept as a sum of page hashes times counts, so it needs one
-   partial aggregation and no list of pages.
-2. Classes found on most pages are valid.  Their paths nest into the template.  What
-   lies between their tokens are slots, filled anew on every page.
-3. Slots with menu, advert or similar roles are no content, nor are slots with the
-   same text on all pages.  The content slot is the template's article, or else the
-   outermost slot that keeps most of the host's text.  Its text is extracted.
+   class.  A vector is kept as a sum over page hashes, so it needs one partial
+   aggregation and no list of pages.
+2. Classes found on most pages are valid, and their containers nest into the template.
+   Text in the class of a container comes with it on every page.  A container with no
+   other text is part of the template, such as a notice, an advert or a call to subscribe.
+3. What is left are the slots that each page fills anew.  The content slot is the
+   template's article, or else the innermost slot that keeps most of the text.  Its
+   text is extracted, without the template's own.
+
+HTML's own elements for menus, footers, sidebars and forms are no content.  Class names
+only hint at such a role, and an element that holds the page's title or article has none.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.llm.tables import staged
 from sensorium.llm.text import text_batches
+from sensorium.plans.storage import bounded_broadcast
 
 # Part of a host's pages on which a class must occur to belong to the template.
 SUPPORT = 0.5
 # Part of the text that a slot must keep to replace the slot around it.
 KEPT_TEXT = 0.6
-
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Pages that a host must have before the same text on all of them counts as its template's.
+# Where it is most of a page's content, the pages are copies, and the text stays.
+FIXED_PAGES = 4
+FIXED_TEXT = 0.5
+BROADCAST_HOSTS = 100_000
+
+# Quotes count only behind an equals sign, and no part is tried twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')|["'=])*+)>""", re.S)
+CLASS = re.compile(r"""(?:^|\s)(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is no text, and elements that never hold any.
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "title"}
 EMPTY = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 # Elements that structure a page, and those that begin a new block of text.
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "table"}
-BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "tr", "td", "th", "thead",
-                       "tbody", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "hr", "head"}
-# Elements and class names that mark menus, notices, adverts, forms and reader comments.
-SIDE_TAGS = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|"
-    r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-
-
-# Where an article begins, and what is no text in a page's source.
-ARTICLE = re.compile(r"<(?:article|main)(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I)
-NO_TEXT = re.compile(r"<!--.*?-->|<(script|style|head)\b.*?</\1\s*>|<[^>]*>|\s+", re.S | re.I)
-
-
-@dataclass
-class Slot:
-    """What one structural path holds on a page."""
-    count: int = 0
-    text: list[str] = field(default_factory=list)
-
-
-def _names(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-
-
-def _wraps_content(page: str, name: str, at: int) -> bool:
-    """Whether the element `name` whose content begins at `at` holds the page's article, or else most of its text."""
-    end, depth = len(page), 1
-    for tag in re.compile(rf"<(/?){name}(?=[\s/>])", re.I).finditer(page, at):
-        depth += -1 if tag[1] else 1
-        if not depth:
-            end = tag.start()
-            break
-    article = next((m.start() for m in ARTICLE.finditer(page) if not SIDE_NAMES.search(_names(m[1]))), None)
-    if article is not None:
-        return at <= article < end
-    size = lambda part: len(NO_TEXT.sub("", part))
-    return size(page[at:end]) >= KEPT_TEXT * max(1, size(page))
-
-
-def _events(page: str) -> Iterator[tuple[str, str, str, bool]]:
-    """(kind, name, value, side) for texts, block breaks and containers, with the container path as value."""
-    stack: list[tuple[str, str, bool]] = []
-    at, raw = 0, None
-    for match in TAG.finditer(page):
-        if match.start() < at:
-            continue
-        path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        if match.start() > at:
-            yield "text", path, page[at : match.start()], side
-        at = match.end()
-        name = (match[2] or "").lower()
-        if not name:
-            continue
-        if match[1]:
-            if any(open_name == name for open_name, _, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
-            if name in BLOCKS:
-                yield "break", path, "", side
-        elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name not in EMPTY:
-            if name in BLOCKS:
-                yield "break", path, "", side
-            if name in CONTAINERS or name in SIDE_TAGS:
-                names = _names(match[3])
-                inside = any(open_name in ("article", "main") for open_name, _, _ in stack)
-                if not side and name == "header":
-                    side = not inside
-                elif not side and (name == "form" or name not in SIDE_TAGS):
-                    named = name not in ("html", "body", "main", "article") and bool(SIDE_NAMES.search(names))
-                    # Layouts and page-wide forms have such names too.
-                    side = (name == "form" or named) and (inside or not _wraps_content(page, name, at))
-                else:
-                    side = True
-                path = f"{path}/{name}" + (f".{'.'.join(sorted(names.split()))}" if names else "")
-                stack.append((name, path, side))
-                yield "open", path, "", side
-        else:
-            yield ("break" if name == "hr" else "text"), path, " ", side
-    if at < len(page):
-        path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        yield "text", path, page[at:], side
-
-
-def structure(page: str) -> dict[str, tuple[int, int, int]]:
-    """Per structural path, how often it occurs, its characters of content and a hash of them."""
-    counts, sizes, hashes = {"": 1}, {}, {}
-    for kind, path, value, side in _events(page):
-        if kind == "open" and not side:
-            counts[path] = counts.get(path, 0) + 1
-        elif kind == "text" and not side and value.strip():
-            sizes[path] = sizes.get(path, 0) + len(value.strip())
-            hashes[path] = zlib.crc32(value.strip().encode("utf-8", "replace"), hashes.get(path, 0))
-    return {path: (count, sizes.get(path, 0), hashes.get(path, 0)) for path, count in counts.items()}
-
-
-def extract(page: str, slot: str) -> str:
-    """The blocks of text in `slot` and below, without side content, with an empty line between them."""
-    blocks, parts = [], []
+SIDE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu"}
+CONTAINERS = {"html", "body", "main", "article", "section", "div", "header", "form", "table"} | SIDE_TAGS
+BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "tr", "td", "th", "thead", "tbody", "blockquote",
+          "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "hr"}
+# Names that hint at adverts, notices, menus and reader comments.
+SIDE_NAME = re.compile(
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|login|menu|modal|navigation|newsletter|notice|pagination|"
+    r"popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_](?:area|bar|box|links?|list|notice|posts|section|thread))?", re.I)
+
+
+@dataclass(slots=True)
+class Element:
+    """A container on a page; its path stands for the tags and classes on the way to it."""
+    parent: int
+    tag: str
+    path: int
+    hint: bool = False
+    inside: bool = False  # in an article
+    title: bool = False  # is or holds an article or a main heading
+    size: int = 0  # characters of text in it
+    side: bool = False
+
+
+def _signed(value: int) -> int:
+    return (value & 0xFFFFFFFFFFFFFFFF) - (1 << 63)
+
+
+def _step(path: int, label: str) -> int:
+    return _signed((path + (1 << 63)) * 0x9E3779B97F4A7C15 + zlib.crc32(label.encode("utf-8", "replace")) + 1)
+
+
+ROOT = _step(0, "")
+
+
+def parsed(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The containers of a page in order, the page itself first, and its blocks of text with their container.
+
+    Takes time in proportion to the page.
+    """
+    elements, blocks, parts = [Element(0, "", ROOT)], [], []
+    stack, opened, unclosed = [0], Counter(), set()
 
     def close() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            blocks.append(text)
+            blocks.append((stack[-1], text))
+            elements[stack[-1]].size += len(text)
         parts.clear()
 
-    for kind, path, value, side in _events(page):
-        if kind != "text":
+    at, end = 0, page.rfind(">") + 1  # behind the last mark there are no tags
+    while match := TAG.search(page, at, end):
+        if match.start() > at:
+            parts.append(page[at : match.start()])
+        at = match.end()
+        name = (match[2] or "").lower()
+        if name in CONTAINERS:
+            close()
+            if match[1]:
+                if opened[name]:
+                    while True:
+                        last = elements[stack.pop()].tag
+                        opened[last] -= 1
+                        if last == name:
+                            break
+                continue
+            # Ids and names with digits tell pages apart, not templates.
+            names = [n for found in CLASS.findall(match[3]) for n in "".join(found).split() if not any(map(str.isdigit, n))]
+            above = elements[stack[-1]]
+            label = name if name in ("html", "body") else ".".join([name, *sorted(names)])
+            hint, content = any(map(SIDE_NAME.fullmatch, names)), name in ("article", "main")
+            elements.append(Element(stack[-1], name, _step(above.path, label), hint, above.inside or above.tag in ("article", "main"), content and not hint))
+            stack.append(len(elements) - 1)
+            opened[name] += 1
+        elif name in BLOCKS:
             close()
-        elif not side and (not slot or path == slot or path.startswith(slot + "/")):
-            parts.append(value)
+            elements[stack[-1]].title |= name == "h1"
+        elif name in RAW and not match[1] and name not in unclosed:
+            stop = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            if stop:
+                at = stop.end()
+            elif name in ("script", "style", "title", "textarea"):
+                at = end = len(page)
+            else:
+                unclosed.add(name)
+        elif name in EMPTY:
+            parts.append(" ")
+    # A tag that the page's end cuts off is no text.
+    parts.append(re.split(r"<[/!?a-zA-Z]", page[at:], maxsplit=1)[0])
     close()
-    return "\n\n".join(blocks)
+    for element in reversed(elements[1:]):
+        above = elements[element.parent]
+        above.size += element.size
+        above.title |= element.title and element.tag not in SIDE_TAGS
+    for element in elements[1:]:
+        element.side = elements[element.parent].side or _is_side(element, elements[0].size)
+    return elements, blocks
+
+
+def _is_side(element: Element, page_size: int) -> bool:
+    """Whether the element is a menu, header, advert, notice, form or the like."""
+    if element.tag in SIDE_TAGS:
+        return True
+    if element.tag == "header":
+        return not element.inside
+    if element.tag == "form":
+        return not element.title and element.size < KEPT_TEXT * page_size
+    return element.hint and not element.title
+
+
+def _text_token(path: int, text: str) -> int:
+    digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+    return _signed(int.from_bytes(digest) ^ (path + (1 << 63)))
+
+
+def tokens(page: str) -> dict[int, list]:
+    """Content tokens of a page with how often they occur: `[times, tag, parent, size]`, for text without the last three."""
+    elements, blocks = parsed(page)
+    found: dict[int, list] = {}
+    for element in elements:
+        if not element.side:
+            seen = found.setdefault(element.path, [0, element.tag, elements[element.parent].path, 0])
+            seen[0] += 1
+            seen[3] += element.size
+    for container, text in blocks:
+        if not elements[container].side:
+            found.setdefault(_text_token(elements[container].path, text), [0, None, None, None])[0] += 1
+    return found
+
+
+def _filled(elements: list[Element], blocks: list[tuple[int, str]], fixed: frozenset[int]) -> list[bool]:
+    """Whether each container has text of this page, and not only such `fixed` text as the template puts there."""
+    own = [0] * len(elements)
+    for container, text in blocks:
+        own[container] += len(text) * (_text_token(elements[container].path, text) not in fixed)
+    for i in range(len(elements) - 1, 0, -1):
+        own[elements[i].parent] += own[i]
+    return [n > 0 or element.title for n, element in zip(own, elements)]
+
+
+def extract(page: str, slot: int = ROOT, fixed: frozenset[int] = frozenset()) -> str:
+    """The blocks of text in the page's content slot, with an empty line between them.
+
+    Side content stays out, and so do containers that hold nothing but `fixed` text.  A
+    page that lacks the slot gives its own article, or else all of its content.
+    """
+    elements, blocks = parsed(page)
+    filled = _filled(elements, blocks, fixed) if fixed else None
+
+    def within(chosen, filled=None) -> list[str]:
+        inner = [False] * len(elements)
+        for i, element in enumerate(elements):
+            inner[i] = not element.side and (chosen(element) or (inner[element.parent] and (not filled or filled[i])))
+        return [text for i, text in blocks if inner[i]]
+
+    for chosen in (lambda e: e.path == slot, lambda e: e.tag == "article", lambda e: e.tag == "main", lambda e: e.path == ROOT):
+        if texts := within(chosen):
+            own = within(chosen, filled) if filled else texts
+            return "\n\n".join(own if sum(map(len, own)) > (1 - FIXED_TEXT) * sum(map(len, texts)) else texts)
+    return ""
+
+
+def _content_slot(containers: list[dict]) -> int:
+    """The path of a host's content slot, from its template's containers `(token, tag, parent, size, times, pages)`."""
+    rows = [row for row in containers if row["times"] < 1.5 * row["pages"]]
+    for tag in ("article", "main"):
+        named = [row for row in rows if row["tag"] == tag and row["size"]]
+        if named:
+            return max(named, key=lambda row: (row["size"], row["token"]))["token"]
+    sizes, inner = {row["token"]: row["size"] for row in rows}, {}
+    for row in rows:
+        if row["token"] != ROOT and row["size"] > sizes.get(inner.get(row["parent"]), -1):
+            inner[row["parent"]] = row["token"]
+    slot = ROOT
+    while slot in inner and sizes[inner[slot]] >= KEPT_TEXT * max(1, sizes.get(slot, 0)):
+        slot = inner[slot]
+    return slot
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """`(host, slot)`: the content slot of each host in `pages(host, html)`."""
+    """`(host, slot, fixed)`: the content slot and the template's own texts of each host in `pages(host, html)`."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 40
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+        names = ["host", "token", "vector", "times", "tag", "parent", "size"]
         for batch in text_batches(batches, 1 << 22):
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                page = page or ""
-                key = zlib.crc32(page.encode("utf-8", "replace"))
-                rows += [(host, path, key * count, *x) for path, (count, *x) in structure(page).items()]
-            columns = list(zip(*rows)) or [[]] * 5
-            types = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "vector", "size", "content"])
-
-    tokens = pages.select("host", "html").mapInArrow(read, "host string, path string, vector long, size long, content long")
-    tokens = tokens.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum("vector").alias("vector"), F.sum("size").alias("size"),
-        (F.min("content") == F.max("content")).alias("fixed"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "size", "fixed")).alias("tokens"))
+                number += 1
+                rows += [(host, token, _step(number, str(times)), times, *rest) for token, (times, *rest) in tokens(page or "").items()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    found = pages.select("host", "html").mapInArrow(
+        read, "host string, token long, vector long, times long, tag string, parent long, size long")
+    found = found.groupBy("host", "token").agg(
+        F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("times").alias("times"),
+        F.max("tag").alias("tag"), F.max("parent").alias("parent"), F.sum("size").alias("size"))
+    # Text on one page only belongs to no template, so most tokens end here.
+    found = staged(found.where("pages > 1 or tag is not null"), "page-tokens")
+    totals = found.where(F.col("token") == ROOT).select("host", F.col("pages").alias("total"))
+    common = found.join(bounded_broadcast(totals, BROADCAST_HOSTS), "host").where(F.col("pages") >= SUPPORT * F.col("total"))
 
     def nest(table: pa.Table) -> pa.Table:
-        """The content slot of one host; its template has as many rows as it has classes."""
+        """A host's template; it has at most as many tokens as two of its pages."""
         rows = table.to_pylist()
-        total = max(row["pages"] for row in rows)
-        template = {token["path"]: 0 if token["fixed"] and total > 2 else token["size"]
-                    for row in rows if row["pages"] >= SUPPORT * total for token in row["tokens"]}
-        sizes = {token["path"]: token["size"] for row in rows for token in row["tokens"]}
-        if not any(template.values()):
-            template = {path: sizes[path] for path in template}
-        below = lambda slot: sum(n for path, n in {**sizes, **template}.items() if path == slot or path.startswith(slot + "/"))
-        named = [p for p in template if re.search(r"/(?:article|main)(?:\.[^/]*)?$", p) and below(p)]
-        slot = min(named, key=lambda p: ("/article" not in p, -below(p), p)) if named else ""
-        while not named:
-            inner = [p for p in template if p.startswith(slot + "/") and p.count("/") == slot.count("/") + 1]
-            best = max(inner, key=lambda p: (below(p), p), default=None)
-            if best is None or below(best) < KEPT_TEXT * max(1, below(slot)):
-                break
-            slot = best
-        return pa.table({"host": [rows[0]["host"]], "slot": [slot]})
-
-    return classes.groupBy("host").applyInArrow(nest, "host string, slot string")
+        containers = [row for row in rows if row["tag"] is not None]
+        classes = {(row["vector"], row["pages"]) for row in containers}
+        fixed = [row["token"] for row in rows if row["tag"] is None and (row["vector"], row["pages"]) in classes and row["total"] >= FIXED_PAGES]
+        return pa.table({"host": [rows[0]["host"]], "slot": [_content_slot(containers)], "fixed": pa.array([fixed], pa.list_(pa.int64()))})
+
+    return common.groupBy("host").applyInArrow(nest, "host string, slot long, fixed array<long>")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -204,19 +271,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, character references are decoded
     and blocks are joined by an empty line.  A null or empty page has an empty text.
-    Pages without a readable host share one template.  A page that lacks its host's
-    content slot is read as a whole, without its menus and other side content.
+    Pages without a readable host share one template.  Repeated rows are pages of their
+    own.  Adverts that change from page to page are only known by an element's name.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     known = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string").alias("html"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1 << 22):
-            texts = [(extract(page or "", slot or "") or extract(page or "", "")) for slot, page in
-                     zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [extract(page or "", slot, frozenset(fixed)) for slot, fixed, page in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = known.join(page_templates(known), "host", "left").select("page_id", "url", "slot", "html")
+    templates = staged(page_templates(known), "page-templates")
+    joined = known.join(bounded_broadcast(templates, BROADCAST_HOSTS), "host", "left").select("page_id", "url", "slot", "fixed", "html")
     return joined.mapInArrow(read, "page_id long, url string, text string")
 
 

@@ -120,6 +120,41 @@ def test_wrappers_and_article_headers_are_content(spark, page):
     assert found == {k: f"Title\n\n{prose(k, 40)}" for k in range(4)}
 
 
+def extracted(spark, pages, host="https://e.example/"):
+    rows = [(k, host, page) for k, page in enumerate(pages)]
+    return [r.text for r in html_extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("page, want", [
+    # Comments that outweigh the story, on pages without an article.
+    ("<body><div class=story><p>{0}</p></div><div class='comments'><div>Ann</div><p>{1} {1} {1}</p></div></body>", "{0}"),
+    # Names of parts of the article.
+    ("<body><article><div class='article-header'><h1>T {2}</h1></div><p>{0}</p><section id='related-work'>{1}</section></article></body>", "T {2}\n\n{0}\n\n{1}"),
+    # The host's own text under a name that says nothing, and an id that differs on every page.
+    ("<body><article id=post-{2} class='x post-{2}'><p>{0}</p><div class=c7>Buy our lamps today</div><p>{1}</p></article></body>", "{0}\n\n{1}"),
+    ("<body><p title=it's>{0}</p><p alt='a>b' x=\"c>d\">{1}</p></body>", "{0}\n\n{1}"),
+    ("<body><article><p>{0}</p><svg><p>{1}</p></article></body><foo", "{0}\n\n{1}"),
+])
+def test_main_text_of_awkward_pages(spark, page, want):
+    parts = [(prose(k, 40), prose(50 + k, 20), k) for k in range(5)]
+    assert extracted(spark, [page.format(*part) for part in parts]) == [want.format(*part) for part in parts]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<body><article><h1>Title</h1><p>{0}</p></article><div>Copy {1}</div></body>"
+    assert extracted(spark, [page.format(prose(1, 50), k) for k in range(6)]) == ["Title\n\n" + prose(1, 50)] * 6
+
+
+@pytest.mark.parametrize("part, times", [
+    ("<div class=comment>word</div>", 40_000), ("<div>word", 40_000), ("<a href='", 100_000), ("</div>", 100_000), ("<svg>word", 40_000), ("<a <b ", 100_000),
+    ("<!--", 100_000), ("&am", 100_000), ("<a x=\"1\" ", 100_000)])
+def test_large_pages_take_linear_time(part, times):
+    start = time.monotonic()
+    html_extraction.extract(part * times)
+    html_extraction.tokens(part * times + ">")
+    assert time.monotonic() - start < 15
+
+
 def test_maximal_segments_match_their_definition():
     for seed in range(40):
         rng = np.random.default_rng(seed)
