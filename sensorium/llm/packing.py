@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +35,7 @@ NEARLY_FULL = 1 / 256
 # Pieces that one task packs at once, and underfull bins that meet in one group.
 LOCAL_PIECES = 200_000
 FAN_IN = 8
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_500_000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +57,13 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-# Words of letters and digits that are the same before and after composing characters.
-PLAIN_WORD = re.compile("([0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+# Words of letters and digits that are the same before and after composing characters, and closing marks.
+# Apostrophes and the marks of special strings are not among them.
+PLAIN_WORD = re.compile(r"([0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
 
 
 def _stem(word: bytes) -> tuple[bytes, bytes]:
-    """A plain word in lower case and its closing comma or full stop; any other word as it is.
+    """A plain word in lower case and its closing marks; any other word as it is.
 
     The vocabulary ignores case and always parts letters and digits from marks.  But it
     composes characters first, and knows special strings only as they are written.
@@ -87,10 +89,11 @@ def _encoder(definition: str):
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = {word: _stem(word) for word in {word for words in split for word in words}.difference(known)}
+        unseen = {word for words in split for word in words}.difference(known)
+        new = {word: (word, b"") if word.isalnum() and word.islower() else _stem(word) for word in unseen}
         stems = list({stem for stem, _ in new.values()}.union(mark for _, mark in new.values()).difference(known))
         found = tokenizer.encode_batch_fast([stem.decode("utf-8", "replace") for stem in stems], add_special_tokens=False)
-        extra = {stem: np.array(x.ids, "<u4").tobytes() for stem, x in zip(stems, found)}
+        extra = {stem: array("I", x.ids).tobytes() for stem, x in zip(stems, found)}
         ids = lambda part: known[part] if part in known else extra[part]
         extra |= {word: ids(stem) + ids(mark) for word, (stem, mark) in new.items() if word not in extra}
         if len(known) + len(extra) <= _CACHED_WORDS:

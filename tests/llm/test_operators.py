@@ -190,7 +190,7 @@ def test_classifiers_without_labels(spark, texts):
 
 
 ODD_WORDS = ["<|ENDOFTEXT|>", "<|endoftext|>", "<|startoftext|>.", "W\u030a", "W\u030a,", "ΣΑΣ.", "İstanbul", "ﬁ.", "it's.", "DON'T,", "x²,", "ÀÉ.", "a\u00a0B", "日本.",
-             "e\u0301,", "µ.", "1234.", "A1b2,", "...", ",", "_a.", "\u1e9e", "ª,", "K\u0307"]
+             "e\u0301,", "µ.", "1234.", "A1b2,", "...", ",", "_a.", "\u1e9e", "ª,", "K\u0307", "AB,###", "x<|endoftext|>", "N'T!", "a|b|", "É_&&", "don't"]
 
 
 def test_packing_is_a_gapless_round_trip(spark, texts):
