@@ -83,4 +83,7 @@ JOBS = {
     "traffic_levels": traffic.traffic_levels_job,
     "reading_lookup": sensor.reading_lookup_job,
     "period_sketches": sensor.period_sketches_job,
+    "vehicle_trips": streams.vehicle_trips_job,
+    "log_relay": streams.log_relay_job,
+    "metric_pairs_stream": streams.metric_pairs_stream_job,
 }

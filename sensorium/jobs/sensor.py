@@ -11,6 +11,7 @@ from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
 from sensorium.plans import archive, daily, keyed, lookup, summaries
 from sensorium.plans.storage import path_exists, work_dir
+from sensorium.sources.kafka import write_messages
 from sensorium.sources.tables import archive_scan, read_table, table_path
 
 
@@ -269,7 +270,7 @@ def reading_messages(readings: DataFrame) -> DataFrame:
 def reading_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish archived readings as log messages (to a Parquet log folder) and read them back."""
     out = work_dir(spark, "reading_publish")
-    reading_messages(_archive(spark, data_dir)).write.parquet(out)
+    write_messages(reading_messages(_archive(spark, data_dir)), "parquet", path=out)
     return spark.read.parquet(out)
 
 

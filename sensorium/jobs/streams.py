@@ -12,8 +12,10 @@ from sensorium.functions import time as tm
 from sensorium.operators import health, readings as ops
 from sensorium.plans import keyed
 from sensorium.plans.storage import child_names, work_dir
+from sensorium.sources.kafka import write_messages
 from sensorium.sources.tables import read_table, stream_folder, stream_table
-from sensorium.streaming import averages, compaction, cutover, ingest, live, replay, scan, silence, traffic
+from sensorium.streaming import averages, compaction, cutover, ingest, live, pairs, relay, replay, scan, silence, traffic, trips
+from sensorium.streaming.runner import run_available
 
 
 def message_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +139,27 @@ def ingest_audit_job(spark: SparkSession, data_dir: str, target: str | None = No
     return ingest.read_outputs(spark, paths)["audit"].select("batch_id", *ingest.AUDIT.names[:-1])
 
 
+def log_relay_job(spark: SparkSession, data_dir: str, clean: str = relay.CLEAN, rejects: str = relay.REJECTS,
+                  target: str | None = None) -> DataFrame:
+    """Relay the log to a topic of valid readings and one of rejected messages, kept as files, and read both back."""
+    base = target or work_dir(spark, "log_relay")
+    messages = relay.relayed(stream_table(spark, data_dir, "sensor_messages"), clean, rejects).drop("headers")
+    run_available(write_messages(messages, "parquet", f"{base}/_checkpoint", path=f"{base}/topics"))
+    return relay.published(spark.read.schema(messages.schema).parquet(f"{base}/topics"))
+
+
+def vehicle_trips_job(spark: SparkSession, data_dir: str, pause_seconds: int = 3600, target: str | None = None) -> DataFrame:
+    """Each vehicle's trips, parted by pauses of more than `pause_seconds`, from its reports as a stream."""
+    return trips.run_trips(spark, stream_table(spark, data_dir, "vehicle_positions"), target or work_dir(spark, "vehicle_trips"), pause_seconds)
+
+
+def metric_pairs_stream_job(spark: SparkSession, data_dir: str, red: float = schemas.BAND_RED, within_seconds: int = 3600,
+                            target: str | None = None) -> DataFrame:
+    """Red temperatures with the red humidities of the same sensor at most `within_seconds` away, from two streams."""
+    series = lambda: stream_table(spark, data_dir, "reading_archive")
+    return pairs.run_pairs(spark, series(), series(), target or work_dir(spark, "metric_pairs"), red, within_seconds)
+
+
 def live_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = live.LiveMinuteView(spark, work_dir(spark, "live_minutes"))
     view.run_available(stream_table(spark, data_dir, "reading_archive"))

@@ -27,20 +27,20 @@ def kafka_source(spark: SparkSession, servers: str, topic: str = schemas.TOPIC,
     return reader.load().select(*[F.col(f.name) for f in schemas.ENVELOPE.fields])
 
 
-def kafka_sink(messages: DataFrame, servers: str, topic: str = schemas.TOPIC, acks: str = "1",
-               checkpoint: str | None = None):
-    """Publish rows with `key` and `value` columns to a topic; a stream needs `checkpoint`."""
-    out = messages.select("key", "value")
+def write_messages(messages: DataFrame, fmt: str = "kafka", checkpoint: str | None = None, **options):
+    """Publish rows with `key` and `value`, and their own `topic` and `headers` if they have them.
+
+    A stream needs `checkpoint` and returns its writer, to be started.  Other formats than
+    Kafka keep the same rows, which serves for tests and for logs kept as files.
+    """
+    if fmt == "kafka":
+        messages = messages.select(*[c for c in ("key", "value", "topic", "headers") if c in messages.columns])
     if messages.isStreaming:
-        return (
-            out.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
-            .option("kafka.acks", acks)
-            .option("checkpointLocation", checkpoint)
-            .start()
-        )
-    out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).option(
-        "kafka.acks", acks
-    ).save()
-    return None
+        return messages.writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
+    return messages.write.format(fmt).options(**options).save()
+
+
+def kafka_sink(messages: DataFrame, servers: str, topic: str | None = schemas.TOPIC, acks: str = "1", checkpoint: str | None = None):
+    """Publish messages to Kafka; with `topic=None`, each to the topic that its row names."""
+    options = {"kafka.bootstrap.servers": servers, "kafka.acks": acks} | ({"topic": topic} if topic else {})
+    return write_messages(messages, checkpoint=checkpoint, **options)

@@ -1,4 +1,4 @@
-"""Nearest sites, indexed look-ups, stored summaries and silence alarms against brute force."""
+"""Nearest sites, indexed look-ups, stored summaries and stateful streams against brute force."""
 
 import bisect
 import collections
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 import compare
 from sensorium import schemas
-from sensorium.jobs import sensor, sql
-from sensorium.operators import nearest
+from sensorium.jobs import sql, streams
+from sensorium.operators import messages, nearest
 from sensorium.plans import lookup, summaries
+from sensorium.sources import kafka
 from sensorium.sources.tables import read_table, stream_folder
-from sensorium.streaming import silence
+from sensorium.streaming import pairs, relay, silence, trips
 
 
 def haversine(a, b):
@@ -97,3 +98,56 @@ def test_silence_alarms_do_not_depend_on_order_or_stops(spark, sf001, tmp_path):
     _, want = compare.duck_rows(compare.duck(sf001), sql.load("silence_alert_stream"))
     got = compare.spark_rows(found)
     assert got == want, compare.diff(want, got)
+
+
+def test_trips_do_not_depend_on_order_or_stops(spark, odd, tmp_path):
+    """Late reports join trips that earlier micro-batches had ended."""
+    positions = read_table(spark, odd, "vehicle_positions")
+    folder, base = str(tmp_path / "in"), str(tmp_path / "out")
+    odd_minute = F.unix_micros("timestamp") % 120_000_000 >= 60_000_000
+    for part in (positions.where(odd_minute), positions):
+        part.repartition(2, F.xxhash64("timestamp")).write.mode("append").parquet(folder)
+        found = trips.run_trips(spark, stream_folder(spark, folder, schemas.POSITIONS, 1), base, 3600)
+    _, want = compare.duck_rows(compare.duck(odd), sql.load("vehicle_trips"))
+    got = compare.spark_rows(found)
+    assert got == want, compare.diff(want, got)
+
+
+def test_relayed_messages_decode_to_the_same_readings(spark, odd, tmp_path):
+    target = str(tmp_path / "relay")
+    log = read_table(spark, odd, "sensor_messages").dropDuplicates(messages.RECORD_KEY)
+    for _ in range(2):
+        found = streams.log_relay_job(spark, odd, target=target)
+        assert found.count() == log.count()
+    key = ["source_topic", "source_partition", "source_offset"]
+    clean = found.where("topic = 'sensor-readings'").select("key", "value", *[F.col(c).alias(c.removeprefix("source_")) for c in key])
+    rows = lambda df: sorted(map(repr, df.select("id", "sensor_id", "temperature", "humidity", "timestamp", *messages.RECORD_KEY).collect()))
+    assert rows(messages.accepted_records(clean)) == rows(messages.accepted_records(log))
+    rejected = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in log.collect()}
+    for r in found.where("topic = 'sensor-rejects'").collect():
+        assert rejected[r.source_topic, r.source_partition, r.source_offset] == (r.key, r.value)
+
+
+def test_kafka_messages_carry_topic_and_headers(spark, odd, monkeypatch):
+    """Without the connector, the sink's rows and options are looked at where Spark would take them."""
+    from pyspark.sql import DataFrameWriter
+
+    saved = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: saved.update(format=name, rows=self._df) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **options: saved.update(options) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: None)
+    kafka.kafka_sink(relay.relayed(read_table(spark, odd, "sensor_messages")), "broker:9092", topic=None)
+    assert saved["format"] == "kafka" and saved["kafka.bootstrap.servers"] == "broker:9092" and "topic" not in saved
+    assert dict(saved["rows"].dtypes) == {"key": "binary", "value": "binary", "topic": "string", "headers": "array<struct<key:string,value:binary>>"}
+
+
+def test_pairs_replace_lone_temperatures_however_late(spark, sf01, tmp_path):
+    readings = read_table(spark, sf01, "reading_archive")
+    folder, base = str(tmp_path / "in"), str(tmp_path / "out")
+    for part in (readings.where("seq % 3 = 1"), readings):
+        part.repartition(2, F.xxhash64("seq")).write.mode("append").parquet(folder)
+        series = [stream_folder(spark, folder, schemas.ARCHIVE, files) for files in (1, 2)]
+        found = pairs.run_pairs(spark, *series, base, 90.0, 3600)
+    _, want = compare.duck_rows(compare.duck(sf01), sql.load("metric_pairs_stream"))
+    got = compare.spark_rows(found)
+    assert got == want and any(r[4] is None for r in got) and any(r[4] is not None for r in got), compare.diff(want, got)
