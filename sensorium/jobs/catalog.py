@@ -86,4 +86,5 @@ JOBS = {
     "vehicle_trips": streams.vehicle_trips_job,
     "log_relay": streams.log_relay_job,
     "metric_pairs_stream": streams.metric_pairs_stream_job,
+    "sensor_recall": sensor.sensor_recall_job,
 }

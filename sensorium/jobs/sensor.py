@@ -9,7 +9,7 @@ from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions import wire
 from sensorium.operators import live, readings as ops
-from sensorium.plans import archive, daily, keyed, lookup, summaries
+from sensorium.plans import archive, daily, keyed, lookup, recall, summaries
 from sensorium.plans.storage import path_exists, work_dir
 from sensorium.sources.kafka import write_messages
 from sensorium.sources.tables import archive_scan, read_table, table_path
@@ -310,3 +310,19 @@ def period_sketches_job(spark: SparkSession, data_dir: str, days: int = 7, targe
     path = target or work_dir(spark, "daily_summaries")
     summaries.add_readings(spark, _archive(spark, data_dir), path)
     return summaries.periods(spark, path, days)
+
+
+def sensor_recall_job(spark: SparkSession, data_dir: str, sensor: int | None = None, target: str | None = None) -> DataFrame:
+    """Recall a sensor, by default the one with the most arrivals, from the tables at `target`.
+
+    Without tables there, they are first made from the archive.
+    """
+    readings = _archive(spark, data_dir)
+    store = recall.RecallableStore(spark, target or work_dir(spark, "recallable"))
+    if not store.exists():
+        store.create(readings)
+    if sensor is None:
+        arrivals = ops.arrivals(readings.select("seq", "sensor_id")).where("sensor_id is not null").groupBy("sensor_id").count()
+        busiest = arrivals.orderBy(F.desc("count"), "sensor_id").first()
+        sensor = busiest.sensor_id if busiest else None
+    return store.recall(sensor)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 import compare
 from sensorium import schemas
-from sensorium.jobs import sql, streams
+from sensorium.jobs import sensor, sql, streams
 from sensorium.operators import messages, nearest
-from sensorium.plans import lookup, summaries
+from sensorium.operators import readings as ops
+from sensorium.plans import keyed, lookup, recall, summaries
 from sensorium.sources import kafka
 from sensorium.sources.tables import read_table, stream_folder
 from sensorium.streaming import pairs, relay, silence, trips
@@ -151,3 +152,23 @@ def test_pairs_replace_lone_temperatures_however_late(spark, sf01, tmp_path):
     _, want = compare.duck_rows(compare.duck(sf01), sql.load("metric_pairs_stream"))
     got = compare.spark_rows(found)
     assert got == want and any(r[4] is None for r in got) and any(r[4] is not None for r in got), compare.diff(want, got)
+
+
+def test_recalled_sensor_leaves_every_table(spark, odd, tmp_path):
+    """Afterwards the tables equal those of an archive that never had the sensor."""
+    target = str(tmp_path / "store")
+    days = sensor.sensor_recall_job(spark, odd, target=target)
+    assert days.count() > 0
+    store = recall.RecallableStore(spark, target)
+    gone = store.recalled().first().sensor_id
+    readings = read_table(spark, odd, "reading_archive")
+    rest = readings.where(~F.col("sensor_id").eqNullSafe(gone))
+    same = lambda got, want: compare.spark_rows(got.select(*want.columns)) == compare.spark_rows(want)
+    assert same(store.archive(), rest.dropDuplicates(["seq"])) and same(store.average(), ops.global_average(rest))
+    metrics = keyed.metric_state(keyed.upsert_metrics(spark, rest, str(tmp_path / "metrics")))
+    for name in schemas.METRICS:
+        assert same(store.metric(name), metrics.where(F.col("metric") == name).drop("metric"))
+    assert store.daily().agg(F.sum("readings")).first()[0] == store.archive().count()
+    assert store.recall(gone).isEmpty() and store.recalled().count() == 1
+    other = readings.where(~F.col("sensor_id").eqNullSafe(gone) & F.col("sensor_id").isNotNull()).first().sensor_id
+    assert not store.recall(other).isEmpty() and store.recalled().count() == 2
