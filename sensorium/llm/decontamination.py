@@ -196,7 +196,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int | None = No
     `share` is the part of the item's words found in order and `at_word` the first
     word of the passage.  `benchmark(item_id, text)` may have an `answer` column.  It
     is the query set, so it is read on the driver and compared in blocks of
-    `ITEMS_AT_ONCE`.  Without `rank`, the latent space grows with the block.  Null or empty texts on either side match nothing.
+    `ITEMS_AT_ONCE`.  Without `rank`, the latent space grows with the block.  Null or
+    empty texts on either side match nothing.  Repeated documents each have their pairs,
+    repeated items count once.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer).distinct().orderBy("item_id", "text").collect()

@@ -77,6 +77,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, blo
     not find its own id.  Only codes of equal length are compared, and null ids or
     codes take no part.  Codes are dealt evenly over blocks whatever their values, so
     a very common code burdens no task, and each block answers every query exactly.
+    Repeated rows count once.
     """
     valid = "id is not null and length(code) > 0"
     codes = codes.where(valid).select(F.col("id").cast("long"), "code")
@@ -88,6 +89,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, blo
     def search(index: pa.Table, asked: pa.Table) -> pa.Table:
         out = []
         read = lambda table: np.array(table.column("code").to_pylist(), object)
+        # Repeated rows have equal ids, so they are in one block.
+        index = index.group_by(["id", "code"]).aggregate([])
         own, wanted = read(index), read(asked)
         for length in {len(code) for code in own} & {len(code) for code in wanted}:
             same = np.array([len(code) == length for code in own])
