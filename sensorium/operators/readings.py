@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorium import schemas
 from sensorium.functions import time as tm
 from sensorium.functions.bands import gauge_band
-from sensorium.plans.storage import BROADCAST_ROW_LIMIT, bounded_broadcast, has_at_most, newest_per_key
+from sensorium.plans.storage import BROADCAST_ROW_LIMIT, bounded_broadcast, checkpointed, has_at_most, newest_per_key
 
 
 def arrivals(readings: DataFrame) -> DataFrame:
@@ -356,7 +356,8 @@ def gauge_alerts(readings: DataFrame, red: float = schemas.BAND_RED, bucket_seco
 
 def sensor_outliers(readings: DataFrame, width: float = 3.0) -> DataFrame:
     """Current readings that lie more than `width` sample deviations off their own sensor's mean, per metric."""
-    rows = current_rows(readings, ["sensor_id", "timestamp", *schemas.METRICS]).where(F.col("sensor_id").isNotNull())
+    # The count, the usual values and the comparison all read the resolved rows.
+    rows = checkpointed(current_rows(readings, ["sensor_id", "timestamp", *schemas.METRICS]).where(F.col("sensor_id").isNotNull()))
     usual = rows.groupBy("sensor_id").agg(*[
         F.struct(F.avg(m).alias("mean"), F.stddev_samp(m).alias("deviation"), (F.min(m) < F.max(m)).alias("varies")).alias(f"_{m}")
         for m in schemas.METRICS])
