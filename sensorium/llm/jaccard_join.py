@@ -6,11 +6,15 @@ on regions around pivots and never compares documents of unrelated regions:
 
 1. A set is a node, named by its hash, so copies cost nothing further on.
 2. Linked sets must meet at single shingles: of their first shingles in one common
-   order, a tenth more than `reach` of each set, they share a known least number.
-   The order puts very frequent shingles last.  Each such meeting place takes its
-   smallest node as pivot, and a document on a boundary belongs to several pivots.
-   Documents with too few meeting places link with nothing and drop out.
-3. Within a pivot's region, distances to a few more pivots split it into Voronoi
+   order, a little more than `reach` of each set, they share a known least number.
+   The order puts very frequent shingles last.  The smaller of two linked sets shares
+   a larger part of itself, so it shows a meeting place even among its very first
+   shingles.  A place that is early for no set is no meeting place, which keeps texts
+   apart that have most of a template in common but nothing else.  Each meeting place
+   takes its smallest early node as pivot, and a document on a boundary belongs to
+   several pivots.  Documents with too few places link with nothing and drop out.
+3. A pivot's region falls apart in the same way, now with the shingles that are rare
+   within the region first.  Distances to a few more pivots split each part into Voronoi
    cells.  By the triangle inequality a document can only link into a cell whose
    pivot is within the cell's radius plus `reach`.  Cells are joined the same way
    until nothing is left or all are known to be connected.
@@ -82,10 +86,16 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return found["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
+def _shown(n, threshold: Fraction):
+    """How many of its first shingles a set of `n` must show to meet every linked set, and every one that isn't smaller."""
+    both = threshold.numerator + threshold.denominator
+    return (n - -(-threshold.numerator * n // threshold.denominator) + 1, n - -(-2 * threshold.numerator * n // both) + 1)
+
+
 def _meeting_places(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The first shingles of a set in the common order, those that are rare and those that are frequent."""
     n = len(shingles)
-    wanted = n - -(-threshold.numerator * n // threshold.denominator) + 1 + int(n * SPARE)
+    wanted = _shown(n, threshold)[0] + int(n * SPARE)
     if not n or not len(frequent):
         return shingles[:wanted], shingles[:0]
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -99,22 +109,29 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def shingled(docs: DataFrame, frequent: Broadcast, threshold: Fraction = THRESHOLD) -> DataFrame:
-    """Per row: `doc_id, n_shingles, node` (equal for equal sets) and its `rare` and `common` meeting places."""
+    """Per row: `doc_id, n_shingles, node` (equal for equal sets) and its `rare` and `common` meeting places.
+
+    The first `early_rare` and `early_common` of these are early ones.
+    """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            sizes, nodes, places = [], [], ([], [])
+            sizes, nodes, early, places = [], [], ([], []), ([], [])
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles))
-                for kind, found in zip(places, _meeting_places(shingles, *frequent.value, threshold)):
+                first = _shown(len(shingles), threshold)[1] + int(len(shingles) * SPARE)
+                for kind, count, found in zip(places, early, _meeting_places(shingles, *frequent.value, threshold)):
                     kind.append(found.view(np.int64))
+                    count.append(min(first, len(found)))
+                    first -= count[-1]
             lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, kind)]).astype(np.int32)),
                                               pa.array(np.concatenate(kind))) for kind in places]
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *lists],
-                                  ["doc_id", "n_shingles", "node", "rare", "common"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                                   *(pa.array(count, pa.int32()) for count in early), *lists],
+                                  ["doc_id", "n_shingles", "node", "early_rare", "early_common", "rare", "common"])
 
     return texts_of(docs, "doc_id").mapInArrow(
-        summarise, "doc_id long, n_shingles long, node long, rare array<long>, common array<long>")
+        summarise, "doc_id long, n_shingles long, node long, early_rare int, early_common int, rare array<long>, common array<long>")
 
 
 class _Groups:
@@ -138,18 +155,41 @@ def _distances(pivot: np.ndarray, members: np.ndarray, sets: list[np.ndarray]) -
     return common, lengths + len(pivot) - common
 
 
-def _possible(members: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Members that share enough shingles with the rest of the region to link at all."""
-    while len(members) > 1:
-        lengths = np.array([len(sets[m]) for m in members])
-        joined = np.concatenate([sets[m] for m in members])
-        _, back, times = np.unique(joined, return_inverse=True, return_counts=True)
-        shared = np.add.reduceat((times[back] > 1).astype(np.int64), np.concatenate(([0], np.cumsum(lengths)[:-1])))
-        keep = shared * threshold.denominator >= lengths * threshold.numerator
-        if keep.all():
-            return members
-        members = members[keep]
-    return members[:0]
+def _parts(members: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> list[np.ndarray]:
+    """The members that may link, in parts without links between them.
+
+    Linked sets meet at one of their first shingles, here in order of how many members
+    have them.  What all members share comes last, so it brings no two of them together
+    unless they are alike in the rest too.
+    """
+    lengths = np.array([len(sets[m]) for m in members])
+    owner = np.repeat(np.arange(len(members)), lengths)
+    _, place, times = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True, return_counts=True)
+    order = np.lexsort((place, times[place], owner))
+    place, at = place[order], np.arange(len(order)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    shown, first = _shown(lengths, threshold)
+    met = np.flatnonzero((at < shown[owner]) & (times[place] > 1))
+    met = met[np.argsort(place[met], kind="stable")]
+    place, owner, early = place[met], owner[met], at[met] < first[owner[met]]
+    # A set that shows a place late meets smaller ones there, for which it is early.
+    size = lengths[owner]
+    small, large = np.full(len(times), np.iinfo(np.int64).max), np.zeros(len(times), np.int64)
+    np.minimum.at(small, place[early], size[early])
+    np.maximum.at(large, place[early], size[early])
+    able = early | ((size >= small[place]) & (size * threshold.numerator <= large[place] * threshold.denominator))
+    place, owner = place[able], owner[able]
+    if not len(place):
+        return []
+    starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+    runs = np.diff(np.append(starts, len(place)))
+    part, before = np.arange(len(members)), None
+    while before is None or (part != before).any():
+        before = part.copy()
+        np.minimum.at(part, owner, np.repeat(np.minimum.reduceat(part[owner], starts), runs))
+        part = np.minimum(part, part[part])
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    return [members[own] for own in np.split(order, cuts) if len(own) > 1]
 
 
 def connect(sets: list[np.ndarray], home: np.ndarray, visitors: np.ndarray,
@@ -159,8 +199,9 @@ def connect(sets: list[np.ndarray], home: np.ndarray, visitors: np.ndarray,
     Links among visitors are not looked for.  No set may be empty.
     """
     groups, reach = _Groups(len(sets)), float(1 - threshold) + 1e-9
-    able = _possible(np.union1d(home, visitors), sets, threshold)
-    regions = [(home[np.isin(home, able)], visitors[np.isin(visitors, able)])]
+    visits = np.zeros(len(sets), bool)
+    visits[visitors] = True
+    regions = [(part[~visits[part]], part[visits[part]]) for part in _parts(np.union1d(home, visitors), sets, threshold)]
     while regions:
         home, visitors = regions.pop()
         everyone = np.concatenate((home, visitors))
@@ -227,12 +268,22 @@ def _regions(rows: DataFrame, rare_places: DataFrame, threshold: Fraction) -> Da
     partial aggregation; as there are at most `MAX_FREQUENT` of them, the pivots are
     sent to the tasks.  Rare places go through one shuffle.
     """
+    def shown(of: DataFrame, kind: str) -> DataFrame:
+        return of.select("node", F.col("n_shingles").alias("n"), f"early_{kind}", F.posexplode(kind).alias("at", "place")).select(
+            "node", "n", "place", (F.col("at") < F.col(f"early_{kind}")).alias("early"))
+
+    # The pivot is an early node, and `small` and `large` are the sizes of such nodes.
+    about = {"pivot": F.min(F.when(F.col("early"), F.col("node"))), "small": F.min(F.when(F.col("early"), F.col("n"))),
+             "large": F.max(F.when(F.col("early"), F.col("n"))), "least": F.min("node"), "last": F.max("node")}
+    meets = "pivot is not null and least <> last"
     few = Window.partitionBy("place")
-    rare = rare_places.select("node", F.col("n_shingles").alias("n"), F.explode("rare").alias("place")).select(
-        "node", "n", F.min("node").over(few).alias("pivot"), F.max("node").over(few).alias("last"))
-    common = rows.where("size(common) > 0").select("node", F.col("n_shingles").alias("n"), F.explode("common").alias("place"))
-    pivots = common.groupBy("place").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    met = rare.unionByName(common.join(F.broadcast(pivots), "place").drop("place")).where("pivot <> last")
+    rare = shown(rare_places, "rare").select("*", *[value.over(few).alias(name) for name, value in about.items()]).where(meets)
+    common = shown(rows.where("size(common) > 0"), "common")
+    pivots = common.groupBy("place").agg(*[value.alias(name) for name, value in about.items()]).where(meets)
+    # A set that shows a place late meets smaller ones there, for which it is early.
+    met = rare.unionByName(common.join(F.broadcast(pivots), "place")).where(
+        F.col("early") | ((F.col("n") >= F.col("small"))
+                          & (F.col("n") * threshold.numerator <= F.col("large") * threshold.denominator)))
     shared = staged(met.groupBy("node", "pivot").agg(F.first("n").alias("n"), F.count("*").alias("places")), "meetings")
     # Both of two linked sets show spare shingles, and the smaller has at least `threshold` of the larger one's
     # size, so they share this many places at least.  Of these, some pivot has no less than an even share.

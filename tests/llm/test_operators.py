@@ -88,6 +88,36 @@ def test_regions_connect_like_all_pairs():
     assert jaccard_join.connect(sets, np.arange(len(sets)), np.arange(0)).tolist() == want
 
 
+def test_parts_of_a_region_keep_every_link():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        cores = [rng.integers(0, 1 << 40, rng.integers(5, 120)) for _ in range(3)]
+        sets = []
+        for k in range(60):
+            core = cores[rng.integers(3)]
+            own = rng.integers(0, 60 if k % 2 else 1 << 40, rng.integers(1, 25))
+            sets.append(np.unique(np.concatenate((core[rng.random(len(core)) < rng.choice([1, 0.97, 0.9])], own)).astype(np.uint64)))
+        want = np.arange(60)
+        for a, b in itertools.combinations(range(60), 2):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 5 * both >= 4 * (len(sets[a]) + len(sets[b]) - both):
+                want[want == max(want[a], want[b])] = min(want[a], want[b])
+        assert jaccard_join.connect(sets, np.arange(60), np.arange(0)).tolist() == want.tolist()
+
+
+def test_texts_from_one_template_are_not_compared_pair_by_pair(spark):
+    template, n = prose(7, 160), 3000
+    texts = [f"{template} {prose(100 + k, 40)}" for k in range(n)]
+    texts[17] = texts[4] + " end"
+    sets = [np.unique(np.array([hash(s) for s in sets_of(t)], np.int64).view(np.uint64)) for t in texts]
+    start = time.monotonic()
+    root = jaccard_join.connect(sets, np.arange(n), np.arange(0))
+    assert time.monotonic() - start < 20
+    assert np.flatnonzero(root != np.arange(n)).tolist() == [17] and root[17] == 4
+    found = jaccard_join.near_duplicates(docs_of(spark, texts), region_shingles=1 << 14)
+    assert found.where("doc_id <> component_id").select("doc_id", "component_id").collect() == [(17, 4)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 110)] + [(7, 7)]
     found = dict(map(tuple, graph.components(spark.createDataFrame(edges, "a long, b long")).collect()))
