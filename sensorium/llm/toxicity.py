@@ -1,8 +1,9 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
-1. Tokens are words and word stems, so that inflected forms count together.  They get log-odds between toxic and other training texts, with a Dirichlet
-   prior in proportion to their overall frequency, less a margin for chance, so
-   only well-attested tokens score above zero.  Every other token costs a little.
+1. Tokens are words and word stems, so that inflected forms count together.  They get
+   log-odds between toxic and other training texts, with a Dirichlet prior in
+   proportion to their overall frequency, less a margin for chance, so only
+   well-attested tokens score above zero.  Every other token costs a little.
 2. One linear scan per text finds all maximal scoring segments: runs of tokens whose
    total cannot be raised by making them longer or shorter.
 3. In text of the other class, the best segment's score follows an extreme-value
@@ -31,7 +32,6 @@ PRIOR_TOKENS = 1000.0
 CAUTION = 1.5
 TOKEN_COST = 0.05
 LEAST_SCORE = 1.0
-LEXICON_TOKENS = 50_000
 # Bytes of a word that make a token of their own; 0 stands for the whole word.
 STEMS = (0, 5, 7)
 # Segments count as significant if a text of their length is unlikely to have one as good by chance.
@@ -89,6 +89,7 @@ def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that tell of toxic texts, sorted, with their scores.
 
     A text counts a token once, because repeats within a text are not independent.
+    The sample bounds how many tokens there are.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -109,7 +110,7 @@ def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
     scored = counts.where("toxic > 2").select(
         "token", (odds("toxic", n_toxic) - odds("other", n_other) - CAUTION * spread).alias("score"))
-    best = scored.where(F.col("score") >= LEAST_SCORE).orderBy(F.desc("score"), "token").limit(LEXICON_TOKENS).toPandas()
+    best = scored.where(F.col("score") >= LEAST_SCORE).toPandas()
     best = best.assign(token=best["token"].to_numpy(np.int64).view(np.uint64)).sort_values("token")
     return best["token"].to_numpy(), best["score"].to_numpy(float)
 
