@@ -7,6 +7,10 @@ Each stage takes what the one before it kept, written as Parquet and read again:
 3. `near_duplicates` keeps the first document of each near-duplicate group.
 4. `decontamination` drops documents that hold a benchmark item.
 5. `packing` returns the remaining documents as packed token sequences.
+
+Decisions apply to doc_ids: repeated rows of one document stay or go together, and a
+row without a doc_id always stays.  Empty texts link with nothing and hold no
+benchmark item.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
