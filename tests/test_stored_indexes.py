@@ -88,6 +88,17 @@ def test_period_summaries_keep_their_errors(spark, sf01, tmp_path, days):
             assert high >= low and low - max(1, 0.01 * len(heat)) <= wanted <= high + max(1, 0.01 * len(heat))
 
 
+@pytest.mark.parametrize("job, table", [(streams.metric_pairs_stream_job, "reading_archive")])
+def test_streams_read_a_table_of_several_files(spark, sf01, tmp_path, job, table):
+    """A large table is a folder of files under the name that a small one has as a file; an empty one gives no rows."""
+    rows = read_table(spark, sf01, table)
+    rows.repartition(3).write.parquet(str(tmp_path / "full" / f"{table}.parquet"))
+    rows.limit(0).write.parquet(str(tmp_path / "empty" / f"{table}.parquet"))
+    _, want = compare.duck_rows(compare.duck(sf01), sql.load(job.__name__.removesuffix("_job")))
+    assert want and compare.spark_rows(job(spark, str(tmp_path / "full"))) == want
+    assert job(spark, str(tmp_path / "empty")).isEmpty()
+
+
 def test_silence_alarms_do_not_depend_on_order_or_stops(spark, sf001, tmp_path):
     """The log comes in shuffled and newest first, one file a micro-batch, with a stop in between."""
     readings = read_table(spark, sf001, "reading_archive")
