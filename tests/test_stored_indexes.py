@@ -88,7 +88,10 @@ def test_period_summaries_keep_their_errors(spark, sf01, tmp_path, days):
             assert high >= low and low - max(1, 0.01 * len(heat)) <= wanted <= high + max(1, 0.01 * len(heat))
 
 
-@pytest.mark.parametrize("job, table", [(streams.metric_pairs_stream_job, "reading_archive")])
+@pytest.mark.parametrize("job, table", [
+    (streams.metric_pairs_stream_job, "reading_archive"),
+    (streams.silence_alert_stream_job, "reading_archive"),
+])
 def test_streams_read_a_table_of_several_files(spark, sf01, tmp_path, job, table):
     """A large table is a folder of files under the name that a small one has as a file; an empty one gives no rows."""
     rows = read_table(spark, sf01, table)
