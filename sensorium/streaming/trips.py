@@ -1,10 +1,10 @@
 """Trips of vehicles from a stream of position reports, right for any order of arrival.
 
 A trip ends where a vehicle sends nothing for longer than a pause.  The state of a
-vehicle is a map from each trip's start to its reports, and a small index of the trips'
-bounds.  A late report opens only the trips within a pause of it, joins them if it fills
-the gap between them, and leaves all others on disk.  No report is ever too late, so the
-state grows with the reports.
+vehicle is a map of blocks, each with the reports of some successive trips, and a small
+index of the blocks' bounds.  A late report opens only the blocks within a pause of it,
+joins their trips if it fills the gap between them, and leaves all others on disk.  No
+report is ever too late, so the state grows with the reports.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from sensorium.streaming.keyed_state import run_changes
 TRIP = "vehicle_id string, started long, ended long, reports long, distance_km double, withdrawn boolean"
 # A report in the state: time in microseconds, position (0, 0 where it has none), and a hash of the whole row.
 REPORT = np.dtype([("at", np.int64), ("latitude", np.float64), ("longitude", np.float64), ("row", np.int64)])
+# Reports after which a block is full; a longer trip is a block of its own.
+BLOCK = 1024
 
 
 def path_km(reports: np.ndarray) -> float:
     """Great-circle length of the way through the reports that have a position, in order of time and position."""
+    if len(reports) < 2:
+        return 0.0
     located = np.sort(reports[(reports["latitude"] != 0) | (reports["longitude"] != 0)], order=["at", "latitude", "longitude"])
     lat, lon = np.radians(located["latitude"]), np.radians(located["longitude"])
     half = np.sin(np.diff(lat) / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(np.diff(lon) / 2) ** 2
@@ -41,7 +45,11 @@ class TripBuilder(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.bounds = handle.getValueState("bounds", "periods binary")
-        self.trips = handle.getMapState("trips", "started long", "reports binary")
+        self.blocks = handle.getMapState("trips", "started long", "reports binary")
+
+    def _trips(self, reports: np.ndarray) -> dict[int, np.ndarray]:
+        """The trips in `reports`, which are in order of time, by their start."""
+        return {int(trip["at"][0]): trip for trip in np.split(reports, np.flatnonzero(np.diff(reports["at"]) > self.pause) + 1)}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows))
@@ -50,24 +58,24 @@ class TripBuilder(StatefulProcessor):
             new[name] = frame[name].to_numpy(REPORT[name])
         held = self.bounds.get() if self.bounds.exists() else None
         bounds = np.frombuffer(bytes(held[0]), np.int64).reshape(-1, 2) if held else np.zeros((0, 2), np.int64)
-        # The trips that a new report is within a pause of; reports between them can only join these.
+        # The blocks that a new report is within a pause of; reports between them can only join their trips.
         times = np.sort(new["at"])
         after = np.searchsorted(times, bounds[:, 0] - self.pause)
         touched = (after < len(times)) & (times[np.minimum(after, len(times) - 1)] <= bounds[:, 1] + self.pause)
-        opened = bounds[touched, 0].tolist()
-        before = {start: np.frombuffer(bytes(self.trips.getValue((start,))[0]), REPORT) for start in opened}
+        opened = {start: np.frombuffer(bytes(self.blocks.getValue((start,))[0]), REPORT) for start in bounds[touched, 0].tolist()}
+        before = {start: len(trip) for block in opened.values() for start, trip in self._trips(block).items()}
         # Equal rows are one report.
-        reports = np.unique(np.concatenate([*before.values(), new]))
-        parts = np.split(reports, np.flatnonzero(np.diff(reports["at"]) > self.pause) + 1)
-        now = {int(part["at"][0]): part for part in parts}
-        changed = [(start, part) for start, part in now.items() if start not in before or len(part) != len(before[start])]
-        gone = [start for start in opened if start not in now]
-        for start in gone:
-            self.trips.removeKey((start,))
-        for start, part in changed:
-            self.trips.updateValue((start,), (part.tobytes(),))
-        own = np.array([(start, part["at"][-1]) for start, part in now.items()], np.int64)
-        kept = np.concatenate([bounds[~touched], own])
+        reports = np.unique(np.concatenate([*opened.values(), new]))
+        now = self._trips(reports)
+        changed = [(start, part) for start, part in now.items() if before.get(start) != len(part)]
+        gone = [start for start in before if start not in now]
+        first = np.cumsum([0, *map(len, now.values())])[:-1]
+        blocks = np.split(reports, first[np.flatnonzero(np.diff(first // BLOCK)) + 1])
+        for start in opened.keys() - {int(block["at"][0]) for block in blocks}:
+            self.blocks.removeKey((start,))
+        for block in blocks:
+            self.blocks.updateValue((int(block["at"][0]),), (block.tobytes(),))
+        kept = np.concatenate([bounds[~touched], np.array([(block["at"][0], block["at"][-1]) for block in blocks], np.int64)])
         self.bounds.update((kept[np.argsort(kept[:, 0])].tobytes(),))
         found = [(key[0], start, int(part["at"][-1]), len(part), path_km(part), False) for start, part in changed]
         found += [(key[0], start, start, 0, 0.0, True) for start in gone]

@@ -5,7 +5,9 @@ import collections
 import datetime as dt
 import math
 import random
+import types
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,7 @@ def test_period_summaries_keep_their_errors(spark, sf01, tmp_path, days):
 @pytest.mark.parametrize("job, table", [
     (streams.metric_pairs_stream_job, "reading_archive"),
     (streams.silence_alert_stream_job, "reading_archive"),
+    (streams.vehicle_trips_job, "vehicle_positions"),
 ])
 def test_streams_read_a_table_of_several_files(spark, sf01, tmp_path, job, table):
     """A large table is a folder of files under the name that a small one has as a file; an empty one gives no rows."""
@@ -128,6 +131,41 @@ def test_trips_do_not_depend_on_order_or_stops(spark, odd, tmp_path):
     assert got == want, compare.diff(want, got)
 
 
+class HeldInMemory:
+    """A state handle for one key; it holds a single value and a single map."""
+
+    def __init__(self):
+        self.value, self.map = None, {}
+
+    def getValueState(self, name, schema):
+        return types.SimpleNamespace(exists=lambda: self.value is not None, get=lambda: self.value, update=lambda row: setattr(self, "value", row))
+
+    def getMapState(self, name, key, schema):
+        return types.SimpleNamespace(getValue=self.map.__getitem__, updateValue=self.map.__setitem__, removeKey=self.map.__delitem__)
+
+
+def test_trips_in_many_blocks(monkeypatch):
+    """Reports come in any order, a few at a time, into blocks of 4."""
+    monkeypatch.setattr(trips, "BLOCK", 4)
+    rng = random.Random(5)
+    for _ in range(20):
+        times = [rng.randrange(3000) for _ in range(200)]
+        held, stands = HeldInMemory(), {}
+        builder = trips.TripBuilder(10)
+        builder.init(held)
+        for k in range(0, 200, 8):
+            rows = pd.DataFrame({"at": times[k : k + 8], "latitude": 0.0, "longitude": 0.0, "row": 1})
+            for frame in builder.handleInputRows(("v",), iter([rows]), None):
+                for _, start, end, reports, _, withdrawn in frame.itertuples(index=False):
+                    stands[start] = None if withdrawn else (end, reports)
+        want, at = {}, sorted(set(times))
+        for before, t in zip([-100, *at], at):
+            start = t if t - before > 10 else start
+            want[start] = (t, want.get(start, (0, 0))[1] + 1)
+        assert {start: trip for start, trip in stands.items() if trip} == want
+        assert len(held.map) < len(want)
+
+
 def test_relayed_messages_decode_to_the_same_readings(spark, odd, tmp_path):
     target = str(tmp_path / "relay")
     log = read_table(spark, odd, "sensor_messages").dropDuplicates(messages.RECORD_KEY)
