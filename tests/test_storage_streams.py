@@ -215,3 +215,29 @@ def test_small_groups_are_counted_exactly(spark):
         F.concat(F.lit("r"), F.floor(F.col("id") / 10)).alias("route_id"), F.col("id").cast("string").alias("vehicle_id"),
         F.lit("2026-06-01").cast("timestamp").alias("timestamp"))
     assert traffic.approx_route_vehicles(rows).where("vehicles <> 10").isEmpty()
+
+
+@pytest.fixture()
+def staged_log(spark, sf001, tmp_path):
+    """The log as it is staged when Spark reads it in many parts."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8k")
+    try:
+        return stream_jobs.log_files(spark, sf001, str(tmp_path / "staged"))
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_longer_log_is_staged_in_more_files(spark, sf001, staged_log):
+    files = [r["count"] for r in spark.read.parquet(staged_log).groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == read_table(spark, sf001, "sensor_messages").count()
+    assert len(files) > stream_jobs.LOG_BATCHES and max(files) < sum(files) / stream_jobs.LOG_BATCHES
+
+
+def test_many_log_files_come_in_few_batches(spark, sf001, staged_log, tmp_path):
+    rows = []
+    stream = stream_jobs.log_stream(spark, staged_log).writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+    run_available(stream.foreachBatch(lambda batch, _: rows.append(batch.count())))
+    assert 2 <= len(rows) <= stream_jobs.LOG_BATCHES
+    assert sum(rows) == read_table(spark, sf001, "sensor_messages").count()
