@@ -8,6 +8,7 @@ import random
 import types
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,15 @@ def test_streams_read_a_table_of_several_files(spark, sf01, tmp_path, job, table
     assert job(spark, str(tmp_path / "empty")).isEmpty()
 
 
+def test_heard_periods_of_many_sensors_come_in_one_batch():
+    rows = [(sensor, at) for sensor in range(1000) for at in (0, 5, 20)] + [(None, 7), (3, 5)]
+    random.Random(1).shuffle(rows)
+    batch = pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], ["sensor_id", "at"])
+    found = list(silence.heard_periods(iter([batch, batch.slice(0, 0)]), 10))
+    assert [part.num_rows for part in found] == [2000, 0]
+    assert [tuple(row.values()) for row in found[0].to_pylist()] == [(s, *p) for s in range(1000) for p in ((0, 5), (20, 20))]
+
+
 def test_silence_alarms_do_not_depend_on_order_or_stops(spark, sf001, tmp_path):
     """The log comes in shuffled and newest first, one file a micro-batch, with a stop in between."""
     readings = read_table(spark, sf001, "reading_archive")
