@@ -38,6 +38,8 @@ TERM_SHARE = 0.4
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.6
 # Items compared in one pass over the corpus; a larger benchmark takes several.
 ITEMS_AT_ONCE = 20_000
+# Bytes of text that a task works on at once; hashing takes many times as much memory.
+TEXT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,25 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; for integers, sorting is faster than `np.unique`."""
+    keys = np.sort(keys)
+    return keys[_runs(keys)]
+
+
+def _run_sums(rows: np.ndarray, picked: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of `rows[picked]` over each run of `picked` that begins at `first`; for many short runs.
+
+    It adds the k-th rows of all runs at once, so the picked rows are never held together.
+    """
+    lengths = np.diff(np.append(first, len(picked)))
+    sums = rows[picked[first]]
+    for k in range(1, int(lengths.max(initial=0))):
+        longer = np.flatnonzero(lengths > k)
+        sums[longer] += rows[picked[first[longer] + k]]
+    return sums
+
+
 def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray:
     """A row per term: its inverse passage frequency times its place in the latent space."""
     size = len(items.terms)
@@ -102,7 +123,7 @@ def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, test = shared.value
         total, times, passages = np.zeros((size, rank), np.float32), np.zeros(size, np.int64), 0
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TEXT_BYTES):
             words, bounds = word_hashes(batch.column(0), LETTER_BYTES)
             hits, terms = items.term_numbers(words)
             # Passages for counting are consecutive pieces of each text.
@@ -110,12 +131,12 @@ def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray:
             pieces = -(-np.diff(bounds) // WINDOW_WORDS)
             before = np.concatenate(([0], np.cumsum(pieces)))
             passages += int(before[-1])
-            pair = np.unique((before[doc] + (hits - bounds[doc]) // WINDOW_WORDS) * size + terms)
+            pair = _distinct((before[doc] + (hits - bounds[doc]) // WINDOW_WORDS) * size + terms)
             if not len(pair):
                 continue
             passage, term = pair // size, pair % size
             first = _runs(passage)
-            sums = np.add.reduceat(test[term], first, axis=0)
+            sums = _run_sums(test, term, first)
             of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(pair))))
             order = np.argsort(term, kind="stable")
             starts = _runs(term[order])
@@ -227,7 +248,7 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int | None) -> DataFrame:
         least = min(2, int(term_counts.min()))
         spans = WINDOW_WORDS // STRIDE_WORDS
         rows = max(1, (1 << 21) // len(targets))
-        for batch in text_batches(batches, 1 << 22):
+        for batch in text_batches(batches, TEXT_BYTES):
             words, bounds = word_hashes(batch.column(1), LETTER_BYTES)
             hits, terms = items.term_numbers(words)
             doc = np.searchsorted(bounds, hits, "right") - 1
@@ -236,12 +257,12 @@ def _block_leaks(docs: DataFrame, items: Items, rank: int | None) -> DataFrame:
             # A passage is named by the step it begins at, so a word lies in the passages of the last few steps.
             step = before[doc] + (hits - bounds[doc]) // STRIDE_WORDS + spans - 1
             size = len(items.terms)
-            pair = np.unique(np.concatenate([(step - k) * size + terms for k in range(spans)])) if len(hits) else hits
+            pair = _distinct(np.concatenate([(step - k) * size + terms for k in range(spans)])) if len(hits) else hits
             first = _runs(pair // size)
             long = np.diff(np.append(first, len(pair))) >= least
             answers: dict[tuple[int, int], set[int]] = {}
             if long.any():
-                sums = np.add.reduceat(space[pair % size], first, axis=0)[long]
+                sums = _run_sums(space, pair % size, first)[long]
                 passage, counts = (pair // size)[first][long], np.diff(np.append(first, len(pair)))[long]
                 begins = first[long]
                 for part in range(0, len(sums), rows):

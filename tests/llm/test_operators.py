@@ -8,6 +8,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -279,6 +280,18 @@ def test_token_counts_by_overlapping_chunks():
         assert token_counts.count_tokens(model, text, 300, 20) == len(model.encode(text)), text[:20]
 
 
+def test_sums_of_many_runs_never_hold_all_picked_rows():
+    rng = np.random.default_rng(1)
+    rows, picked = rng.integers(0, 9, (500, 64)).astype(np.float32), rng.integers(0, 500, 100_000)
+    first = np.flatnonzero(np.append(True, rng.random(99_999) < 0.1))
+    tracemalloc.start()
+    sums = decontamination._run_sums(rows, picked, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sums == np.add.reduceat(rows[picked], first, axis=0)).all()
+    assert peak < rows[picked].nbytes / 2
+
+
 def test_leaks_and_paraphrases_are_found(spark):
     item = [prose(100 + k, 40) for k in range(6)]
     less = item[1].split()
