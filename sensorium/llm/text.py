@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 
-# Bytes hashed at once; only a single longer word needs more.
-_WINDOW = 1 << 22
+# Bytes hashed at once, each of which takes some 40 bytes of memory; only a single longer word needs more.
+_WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 # Bytes that belong to words: all but white space, or only letters, digits and non-ASCII characters.
 TOKEN_BYTES = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])

@@ -30,6 +30,7 @@ from sensorium.llm import (
     token_counts,
     toxicity,
 )
+from sensorium.llm.text import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, component_id string"
 WORDS = ["river", "stone", "lamp", "wind", "north", "paper", "glass", "field", "cloud", "bread", "iron", "song", "Été", "42,"]
@@ -280,6 +281,16 @@ def test_token_counts_by_overlapping_chunks():
         assert token_counts.count_tokens(model, text, 300, 20) == len(model.encode(text)), text[:20]
 
 
+def test_hashing_a_long_text_takes_little_memory():
+    texts = pa.array(["some words " * 400_000])
+    tracemalloc.start()
+    words, _ = word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == 800_000 and len(np.unique(words)) == 2
+    assert peak < 80 << 20
+
+
 def test_sums_of_many_runs_never_hold_all_picked_rows():
     rng = np.random.default_rng(1)
     rows, picked = rng.integers(0, 9, (500, 64)).astype(np.float32), rng.integers(0, 500, 100_000)
