@@ -235,6 +235,16 @@ def test_a_longer_log_is_staged_in_more_files(spark, sf001, staged_log):
     assert len(files) > stream_jobs.LOG_BATCHES and max(files) < sum(files) / stream_jobs.LOG_BATCHES
 
 
+def test_log_files_stay_small_when_spark_reads_the_log_in_large_parts(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).select(
+        F.lit("sensor-data").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(1_780_000_000) + F.col("id")).alias("timestamp"))
+    rows.write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    staged = stream_jobs.log_files(spark, str(tmp_path), str(tmp_path / "staged"))
+    files = [r["count"] for r in spark.read.parquet(staged).groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 600_000 and max(files) < 1.5 * 100_000
+
+
 def test_many_log_files_come_in_few_batches(spark, sf001, staged_log, tmp_path):
     rows = []
     stream = stream_jobs.log_stream(spark, staged_log).writeStream.option("checkpointLocation", str(tmp_path / "ck"))
